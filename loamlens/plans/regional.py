@@ -109,3 +109,19 @@ def filter_state(spark: SparkSession, location: str, state: str | None = None) -
     """Districts of one state, or all districts with a state."""
     t = Inputs(spark, location)
     return R.filter_state(t.districts, t.states, state)
+
+
+def refresh_district_surveys(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Survey rows per district and year rolled up from the soil tests. With
+    ``target``, they are written partitioned by measurement_year and only the
+    years present are replaced; other years stay."""
+    t = Inputs(spark, location)
+    rows = R.survey_rollup(t.states, t.districts, t.farms, t.valid_tests)
+    if target:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("measurement_year")
+            .parquet(target)
+        )
+    return rows
