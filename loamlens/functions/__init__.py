@@ -7,7 +7,7 @@ from loamlens.functions.classify import (
     ph_status,
     summary_nitrogen_status,
 )
-from loamlens.functions.numeric import hundredths, mean_2dp, mean_double, round_half_up
+from loamlens.functions.numeric import exact_avg, hundredths, mean_2dp, mean_double, round_half_up
 from loamlens.functions.text import is_blank, is_digits, is_null_or_blank
 
 __all__ = [
@@ -16,6 +16,7 @@ __all__ = [
     "oc_status",
     "ph_status",
     "summary_nitrogen_status",
+    "exact_avg",
     "hundredths",
     "mean_2dp",
     "mean_double",

@@ -42,3 +42,10 @@ def round_half_up(x: Column, places: int) -> Column:
     floor(x * 10^places + 0.5) / 10^places."""
     scale = float(10**places)
     return F.floor(x * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of exact decimals as one double division of their exact sum by their
+    count (an aggregate). Independent of summation order; NULL when no values."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(col).cast("double"), F.count(col).cast("double"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from loamlens import params
 from loamlens.functions import (
     advisory_status,
+    exact_avg,
     hundredths,
     map_status,
     mean_2dp,
@@ -156,7 +157,7 @@ def publish_state_stats(
         geo = geo.where(F.col("state_name") == F.lit(state))
 
     def plain_mean(c: str) -> Column:
-        return F.coalesce(F.avg(F.col(c).cast("double")), F.lit(0.0)).alias(c)
+        return F.coalesce(exact_avg(c), F.lit(0.0)).alias(c)
 
     per_state = geo.groupBy("state_name").agg(
         F.count("district_id").alias("total_districts"),
@@ -217,7 +218,7 @@ def key_metrics(districts: DataFrame, farms: DataFrame, valid: DataFrame) -> Dat
     return name_stats.agg(
         F.count("district_name").alias("districts_covered"),
         F.coalesce(F.sum("samples"), F.lit(0)).cast("bigint").alias("total_samples"),
-        F.avg(F.col("avg_n").cast("double")).alias("avg_nitrogen"),
+        exact_avg("avg_n").alias("avg_nitrogen"),
     )
 
 
@@ -431,17 +432,33 @@ def approx_district_quantiles(
 
 
 def approx_reach_counts(
-    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, rsd: float = 0.004
+    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, lg_k: int = 16
 ) -> DataFrame:
     """Per state with located valid tests, plus one all-states row (state_name
-    NULL): exact tests and approximate distinct farms and farmers reached."""
+    NULL): exact tests and approximate distinct farms and farmers reached.
+
+    Each state keeps one HLL sketch per column (2^lg_k buckets, about 0.4%
+    relative error at lg_k 16, exact-sized while sparse). The all-states row is
+    the union of the state sketches, so the tests are aggregated once.
+    """
     t = located_tests(states, districts, farms, valid, farm_columns=("farmer_id",))
-    out = t.rollup("state_name").agg(
+    per_state = t.groupBy("state_name").agg(
         F.count(F.lit(1)).alias("tests"),
-        F.approx_count_distinct("farm_id", rsd).cast("double").alias("farms_reached"),
-        F.approx_count_distinct("farmer_id", rsd).cast("double").alias("farmers_reached"),
+        F.hll_sketch_agg("farm_id", lg_k).alias("_farms"),
+        F.hll_sketch_agg("farmer_id", lg_k).alias("_farmers"),
+    )
+    overall = per_state.agg(
+        F.sum("tests").alias("tests"),
+        F.hll_union_agg("_farms", True).alias("_farms"),
+        F.hll_union_agg("_farmers", True).alias("_farmers"),
+    ).select(F.lit(None).cast("string").alias("state_name"), "tests", "_farms", "_farmers")
+    both = per_state.unionByName(overall)
+    return both.select(
+        "state_name",
+        F.col("tests").cast("bigint"),
+        F.hll_sketch_estimate("_farms").cast("double").alias("farms_reached"),
+        F.hll_sketch_estimate("_farmers").cast("double").alias("farmers_reached"),
     )
-    return out.select("state_name", "tests", "farms_reached", "farmers_reached")
 
 
 def farms_due_for_retest(farms: DataFrame, valid: DataFrame, as_of: _dt.date, months: int = 36) -> DataFrame:

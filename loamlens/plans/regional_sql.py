@@ -72,7 +72,7 @@ FROM combos GROUP BY district_id
 KEY_METRICS_SQL = f"""
 WITH {VALID_TESTS_CTE}, {_COMBOS}, {_NAME_STATS}
 SELECT CAST(count(*) AS BIGINT) AS districts_covered, CAST(sum(samples) AS BIGINT) AS total_samples,
-       avg(CAST(avg_n AS DOUBLE)) AS avg_nitrogen
+       (CAST(sum(avg_n) AS DOUBLE) / count(avg_n)) AS avg_nitrogen
 FROM name_stats
 """
 
@@ -116,11 +116,11 @@ PUBLISH_STATE_STATS_SQL = f"""
 WITH {VALID_TESTS_CTE}, {_COMBOS}, {_NAME_STATS}
 SELECT s.name AS state_name, CAST(count(d.district_id) AS BIGINT) AS total_districts,
        CAST(coalesce(sum(n.samples), 0) AS BIGINT) AS total_samples,
-       coalesce(avg(CAST(n.avg_n AS DOUBLE)), 0.0) AS avg_n,
-       coalesce(avg(CAST(n.avg_p AS DOUBLE)), 0.0) AS avg_p,
-       coalesce(avg(CAST(n.avg_k AS DOUBLE)), 0.0) AS avg_k,
-       coalesce(avg(CAST(n.avg_ph AS DOUBLE)), 0.0) AS avg_ph,
-       coalesce(avg(CAST(n.avg_oc AS DOUBLE)), 0.0) AS avg_oc,
+       coalesce((CAST(sum(n.avg_n) AS DOUBLE) / count(n.avg_n)), 0.0) AS avg_n,
+       coalesce((CAST(sum(n.avg_p) AS DOUBLE) / count(n.avg_p)), 0.0) AS avg_p,
+       coalesce((CAST(sum(n.avg_k) AS DOUBLE) / count(n.avg_k)), 0.0) AS avg_k,
+       coalesce((CAST(sum(n.avg_ph) AS DOUBLE) / count(n.avg_ph)), 0.0) AS avg_ph,
+       coalesce((CAST(sum(n.avg_oc) AS DOUBLE) / count(n.avg_oc)), 0.0) AS avg_oc,
        CAST(count(*) FILTER (WHERE n.avg_n < 280) AS BIGINT) AS low_n,
        CAST(count(*) FILTER (WHERE n.avg_n >= 280 AND n.avg_n < 560) AS BIGINT) AS medium_n,
        CAST(count(*) FILTER (WHERE n.avg_n >= 560) AS BIGINT) AS high_n
