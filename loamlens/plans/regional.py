@@ -118,10 +118,16 @@ def refresh_district_surveys(spark: SparkSession, location: str, target: str | N
     t = Inputs(spark, location)
     rows = R.survey_rollup(t.states, t.districts, t.farms, t.valid_tests)
     if target:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("measurement_year")
-            .parquet(target)
-        )
+        write_surveys(rows, target)
     return rows
+
+
+def write_surveys(rows: DataFrame, target: str) -> None:
+    """Write survey rows partitioned by measurement_year, replacing only the
+    years present in ``rows``."""
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("measurement_year")
+        .parquet(target)
+    )
