@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_versions(tests: DataFrame, key: str = "test_id", version: str = "recorded_at") -> DataFrame:
-    """Keep, per ``key``, the row with the newest ``version``.
+def latest_versions(tests: DataFrame, key: str | list[str] = "test_id", version: str = "recorded_at") -> DataFrame:
+    """Keep, per ``key`` (a column or columns), the row with the newest ``version``.
 
     Planned as a top-1 window: Spark limits each map partition to one row per
     key before the shuffle, so repeated keys never travel twice.
     """
-    w = Window.partitionBy(key).orderBy(F.col(version).desc())
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
     return tests.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
@@ -55,20 +56,30 @@ def valid_tests(raw_tests: DataFrame) -> DataFrame:
     return latest_versions(raw_tests).where(is_valid_reading())
 
 
-def failed_rules(tests: DataFrame, farms: DataFrame | None = None) -> DataFrame:
+def flag_known_farms(tests: DataFrame, farms: DataFrame, flag: str = "_farm_known") -> DataFrame:
+    """Add ``flag``: true when the test's farm_id is a farm, NULL otherwise (a
+    left join of the tests onto the distinct farm keys; a farm with very many
+    tests sits on the splittable side of that join)."""
+    keys = farms.select(F.col("farm_id").alias("_farm"), F.lit(True).alias(flag)).distinct()
+    return tests.join(keys, tests["farm_id"] == keys["_farm"], "left").drop("_farm")
+
+
+def failed_rules(tests: DataFrame, farms: DataFrame | None = None, known_flag: str | None = None) -> DataFrame:
     """Add ``failed``: the names of every rule a test breaks, in a fixed order.
 
-    With ``farms``, a test whose farm_id has no farm also fails ``unknown_farm``;
-    that check is a left join on farm_id against the farm keys.
+    With ``farms`` (or a ``known_flag`` column already set by
+    ``flag_known_farms``), a test whose farm_id has no farm also fails
+    ``unknown_farm``.
     """
     rules = reading_rules(tests)
     out = tests
-    if farms is not None:
-        keys = farms.select(F.col("farm_id").alias("_farm"), F.lit(True).alias("_farm_known")).distinct()
-        out = out.join(keys, out["farm_id"] == keys["_farm"], "left").drop("_farm")
-        rules = rules + [("unknown_farm", F.col("_farm_known").isNull())]
+    if farms is not None and known_flag is None:
+        known_flag = "_farm_known"
+        out = flag_known_farms(out, farms, known_flag)
+    if known_flag is not None:
+        rules = rules + [("unknown_farm", F.col(known_flag).isNull())]
     failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
     out = out.withColumn("failed", failed)
-    if farms is not None:
-        out = out.drop("_farm_known")
+    if known_flag is not None:
+        out = out.drop(known_flag)
     return out

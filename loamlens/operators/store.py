@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlens.operators.curation import failed_rules, latest_versions
+from loamlens.operators.curation import failed_rules, flag_known_farms, latest_versions
 from loamlens.schemas import SOIL_TESTS
 from loamlens.session import work_dir
 
@@ -69,9 +69,15 @@ class TestStore:
             return False
         return self.spark.read.parquet(self.log_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def apply(self, batch: DataFrame, farms: DataFrame, batch_id: str) -> bool:
+    def apply(self, batch: DataFrame, farms: DataFrame | None, batch_id: str, partitions: int | None = None) -> bool:
         """Merge raw test rows into the store. Returns False when ``batch_id`` was
-        already applied."""
+        already applied.
+
+        Rows are hash-partitioned by bucket once; the newest-version window
+        (keyed by bucket and test_id) and the bucketed write both reuse that
+        partitioning, so each bucket is written as one file by one task.
+        ``farms`` adds the unknown-farm rule; None checks readings only.
+        """
         if self.applied(batch_id):
             return False
         rows = batch.select(*TEST_COLUMNS).withColumn("bucket", self._bucket())
@@ -80,7 +86,14 @@ class TestStore:
             touched = rows.select("bucket").distinct()
             old = current.join(F.broadcast(touched), "bucket", "left_semi").select(*TEST_COLUMNS, "bucket")
             rows = old.unionByName(rows)
-        merged = failed_rules(latest_versions(rows), farms)
+        flag = None
+        if farms is not None:
+            flag = "_farm_known"
+            rows = flag_known_farms(rows, farms, flag)
+        n = partitions or min(self.buckets, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = rows.repartition(n, "bucket")
+        newest = latest_versions(rows, key=["bucket", "test_id"])
+        merged = failed_rules(newest, known_flag=flag)
         # Materialize in the shared checkpoint folder before replacing buckets it was read from.
         work_dir(self.spark)
         merged = merged.checkpoint(eager=True)
