@@ -13,9 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loamlens.functions import is_digits, is_null_or_blank
-
-# Rows per id-assignment partition; bounds the work of each sorted task.
-_ROWS_PER_RANGE = 4_000_000
+from loamlens.session import work_dir
 
 
 def consecutive_ids(
@@ -27,12 +25,17 @@ def consecutive_ids(
     ``order``, each partition counts its rows, a running sum over those few
     counts gives every partition its offset, and a row's id is its partition's
     offset plus its position inside the partition. The ids depend only on the
-    rank, so a retry or a different partitioning gives the same ids.
+    rank, so a retry or a different partitioning gives the same ids. The
+    partitioned rows are checkpointed once, so both steps read the same rows.
     ``start`` is a number or a one-row frame with column ``_start``.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # Counts and ids must see the same partitions: materialize once in the
+    # shared checkpoint folder (range boundaries are sampled per evaluation).
+    work_dir(df.sparkSession)
+    ranged = ranged.checkpoint(eager=True)
     ranged = ranged.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
