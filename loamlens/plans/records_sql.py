@@ -279,3 +279,66 @@ UNION ALL SELECT 'farmer_updates', count(*), 6 FROM farmer_updates
 UNION ALL SELECT 'district_surveys', count(*), 24 FROM district_surveys
 UNION ALL SELECT 'crop_ranges', count(*), 15 FROM crop_ranges
 """
+
+LIST_STATES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY name COLLATE en_us, state_id) AS INTEGER) AS position, name, state_id
+FROM states
+"""
+
+LIST_CROPS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY crop_name COLLATE en_us, crop_id) AS INTEGER) AS position, crop_id, crop_name,
+       season, 'Field Crop' AS crop_type
+FROM crops
+"""
+
+_SUMMARY_PARTS = f"""
+{VALID_TESTS_CTE},
+combos AS (
+  SELECT d.district_id, d.name AS district_name, s.name AS state_name, f.farm_id, v.nitrogen_val, v.phosphorus_val,
+         v.potassium_val, v.ph_val, v.organic_carbon
+  FROM districts d JOIN states s ON s.state_id = d.state_id
+  LEFT JOIN farms f ON f.district_id = d.district_id
+  LEFT JOIN valid v ON v.farm_id = f.farm_id
+),
+g AS (
+  SELECT district_id, any_value(district_name) AS district_name, any_value(state_name) AS state_name,
+         count(farm_id) AS samples, count(nitrogen_val) AS n, count(organic_carbon) AS n_oc,
+         coalesce(CAST(sum(CAST(nitrogen_val * 100 AS BIGINT)) AS DOUBLE) / (count(nitrogen_val) * 100.0), 0.0) AS avg_n,
+         coalesce(CAST(sum(CAST(phosphorus_val * 100 AS BIGINT)) AS DOUBLE) / (count(phosphorus_val) * 100.0), 0.0) AS avg_p,
+         coalesce(CAST(sum(CAST(potassium_val * 100 AS BIGINT)) AS DOUBLE) / (count(potassium_val) * 100.0), 0.0) AS avg_k,
+         coalesce(sum(CAST(ph_val * 100 AS BIGINT)), 0) AS ph_s, coalesce(sum(CAST(organic_carbon * 100 AS BIGINT)), 0) AS oc_s
+  FROM combos GROUP BY district_id
+),
+f AS (
+  SELECT *,
+    CASE WHEN n = 0 THEN 0 ELSE (2 * ph_s + 10 * n) // (20 * n) END AS ph_tenths,
+    CASE WHEN n_oc = 0 THEN 0 ELSE (2 * oc_s + n_oc) // (2 * n_oc) END AS oc_hundredths
+  FROM g
+)"""
+
+EXPORT_DISTRICT_SUMMARY_CSV_SQL = f"""
+WITH {_SUMMARY_PARTS}
+SELECT CAST(row_number() OVER (ORDER BY samples DESC, district_name, state_name) AS INTEGER) AS position,
+       district_name AS district, state_name AS state, CAST(samples AS VARCHAR) AS samples,
+       CASE WHEN avg_n > 280 THEN 'Medium' ELSE 'Low' END AS n_status,
+       CASE WHEN avg_p < 10 THEN 'Low' WHEN avg_p <= 25 THEN 'Medium' ELSE 'High' END AS p_status,
+       CASE WHEN avg_k < 110 THEN 'Low' WHEN avg_k <= 280 THEN 'Medium' ELSE 'High' END AS k_status,
+       CAST(ph_tenths // 10 AS VARCHAR) || '.' || CAST(ph_tenths % 10 AS VARCHAR) AS ph,
+       CAST(oc_hundredths // 100 AS VARCHAR) || '.' || lpad(CAST(oc_hundredths % 100 AS VARCHAR), 2, '0') AS oc_pct,
+       '2027-01-01 00:00:00' AS last_updated
+FROM f
+"""
+
+IMPORT_RECORDS_SQL = """
+SELECT test_id, farm_id, test_date, nitrogen_val, phosphorus_val, potassium_val, ph_val,
+       CAST(0.50 AS DECIMAL(5,2)) AS organic_carbon, recorded_at
+FROM soil_tests
+"""
+
+LOAD_REFERENCE_TABLES_SQL = """
+SELECT 'states' AS table_name, 'loaded' AS action, CAST(count(*) AS BIGINT) AS row_count FROM states
+UNION ALL SELECT 'districts', 'loaded', count(*) FROM districts
+UNION ALL SELECT 'crops', 'loaded', count(*) FROM crops
+UNION ALL SELECT 'crop_ranges', 'loaded', count(*) FROM crop_ranges
+UNION ALL SELECT 'district_surveys', 'loaded', count(*) FROM district_surveys
+"""

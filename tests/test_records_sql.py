@@ -35,3 +35,32 @@ def test_matches_reference_sql(spark, sf001, duck, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_odd_tables_match(spark, odd, name, job, sql):
     assert_matches_sql(job(spark, odd), duck_for(odd), sql)
+
+
+MORE = [
+    ("list_states", "list_states", "LIST_STATES_SQL"),
+    ("list_crops", "list_crops", "LIST_CROPS_SQL"),
+    ("export_district_summary_csv", "export_district_summary_csv", "EXPORT_DISTRICT_SUMMARY_CSV_SQL"),
+    ("load_reference_tables", "load_reference_tables", "LOAD_REFERENCE_TABLES_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+def test_listing_and_export_match(spark, sf001, odd, duck, name, job, sql):
+    from loamlens.plans import io as IO
+    from loamlens.plans import listing
+
+    fn = getattr(listing, job, None) or getattr(IO, job)
+    assert_matches_sql(fn(spark, sf001), duck, getattr(S, sql))
+    assert_matches_sql(fn(spark, odd), duck_for(odd), getattr(S, sql))
+
+
+def test_import_records_keeps_every_row(spark, sf001, tmp_path, duck):
+    from loamlens.plans._inputs import Inputs
+    from loamlens.sources.records import import_records
+
+    path = str(tmp_path / "upload")
+    Inputs(spark, sf001).soil_tests.drop("organic_carbon").write.option("header", "true").csv(path)
+    good, bad = import_records(spark, path, "soil_tests", "csv")
+    assert bad.count() == 0
+    assert_matches_sql(good, duck, S.IMPORT_RECORDS_SQL)
