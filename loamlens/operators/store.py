@@ -5,7 +5,14 @@ with the names of the rules it fails; the curated tests are the rows that
 fail none, the quarantine the others. The table is partitioned into buckets
 of test_id. Applying a batch rewrites only the buckets the batch touches
 (dynamic partition overwrite), after cutting the lineage with a reliable
-checkpoint so no file is read while it is replaced. Applied batch ids are
+checkpoint so no file is read while it is replaced.
+
+A bucket is the hash partition Spark assigns to a test_id when it shuffles by
+test_id into ``buckets`` partitions. The newest-version window shuffles by
+test_id itself, and its partial group limit collapses repeated copies on the
+map side, so even a test sent very many times never gathers in one task; its
+output is then already split by bucket and is written without another
+shuffle, one file per bucket. Applied batch ids are
 logged, so a retried batch is applied once; applying one twice would also
 give the same table, since the merge keeps the newest version per test.
 """
@@ -33,7 +40,8 @@ class TestStore:
         self.log_path = f"{self.root}/applied_batches"
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("test_id"), F.lit(self.buckets)).cast("int")
+        # Spark's hash partitioning of test_id into `buckets` partitions.
+        return F.pmod(F.hash(F.col("test_id").cast("bigint")), F.lit(self.buckets)).cast("int")
 
     def _exists(self, path: str) -> bool:
         try:
@@ -69,15 +77,10 @@ class TestStore:
             return False
         return self.spark.read.parquet(self.log_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def apply(self, batch: DataFrame, farms: DataFrame | None, batch_id: str, partitions: int | None = None) -> bool:
+    def apply(self, batch: DataFrame, farms: DataFrame | None, batch_id: str) -> bool:
         """Merge raw test rows into the store. Returns False when ``batch_id`` was
-        already applied.
-
-        Rows are hash-partitioned by bucket once; the newest-version window
-        (keyed by bucket and test_id) and the bucketed write both reuse that
-        partitioning, so each bucket is written as one file by one task.
-        ``farms`` adds the unknown-farm rule; None checks readings only.
-        """
+        already applied. ``farms`` adds the unknown-farm rule; None checks
+        readings only."""
         if self.applied(batch_id):
             return False
         rows = batch.select(*TEST_COLUMNS).withColumn("bucket", self._bucket())
@@ -90,13 +93,19 @@ class TestStore:
         if farms is not None:
             flag = "_farm_known"
             rows = flag_known_farms(rows, farms, flag)
-        n = partitions or min(self.buckets, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        rows = rows.repartition(n, "bucket")
-        newest = latest_versions(rows, key=["bucket", "test_id"])
-        merged = failed_rules(newest, known_flag=flag)
-        # Materialize in the shared checkpoint folder before replacing buckets it was read from.
-        work_dir(self.spark)
-        merged = merged.checkpoint(eager=True)
+        conf = self.spark.conf
+        aligned = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) in (None, "")
+        saved = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(self.buckets))
+        try:
+            merged = failed_rules(latest_versions(rows), known_flag=flag)
+            if not aligned:
+                merged = merged.repartition(self.buckets, "bucket")
+            # Materialize in the shared checkpoint folder before replacing buckets it was read from.
+            work_dir(self.spark)
+            merged = merged.checkpoint(eager=True)
+        finally:
+            conf.set("spark.sql.shuffle.partitions", saved)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
