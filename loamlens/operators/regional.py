@@ -60,7 +60,12 @@ def district_rollup(districts: DataFrame, farms: DataFrame, valid: DataFrame) ->
 
     Farms whose district is unknown and tests of unknown farms drop out.
     """
-    per_farm = farms.select("farm_id", "district_id").join(farm_test_sums(valid), "farm_id", "left")
+    return district_rollup_from_sums(districts, farms, farm_test_sums(valid))
+
+
+def district_rollup_from_sums(districts: DataFrame, farms: DataFrame, sums: DataFrame) -> DataFrame:
+    """``district_rollup`` from per-farm sums (the columns of ``farm_test_sums``)."""
+    per_farm = farms.select("farm_id", "district_id").join(sums, "farm_id", "left")
     tests = F.coalesce(F.col("tests"), F.lit(0))
     per_district = per_farm.groupBy("district_id").agg(
         F.sum(F.greatest(tests, F.lit(1))).alias("samples"),
@@ -110,6 +115,14 @@ def district_stats(districts: DataFrame, farms: DataFrame, valid: DataFrame) ->
     )
 
 
+def district_stats_from_sums(districts: DataFrame, farms: DataFrame, sums: DataFrame) -> DataFrame:
+    """``district_stats`` from per-farm sums of valid tests."""
+    stats = rounded_means(name_rollup(district_rollup_from_sums(districts, farms, sums)))
+    return stats.select(
+        "district_name", F.col("samples").alias("total_farms"), "avg_n", "avg_p", "avg_k", "avg_oc", "avg_ph"
+    )
+
+
 def district_stats_by_id(districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """Per district id: the same statistics without pooling same-named districts,
     plus the plain farm and test counts."""

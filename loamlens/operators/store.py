@@ -73,9 +73,23 @@ class TestStore:
         return s.where(F.size("failed") > 0).select(*TEST_COLUMNS, "failed")
 
     def applied(self, batch_id: str) -> bool:
-        if not self._exists(self.log_path):
-            return False
-        return self.spark.read.parquet(self.log_path).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return BatchLog(self.spark, self.log_path).has(batch_id)
+
+    def changes(self, batch: DataFrame, farms: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """(before, after): the accepted versions of the tests ``batch`` mentions,
+        as stored now and as they would be stored after applying ``batch``."""
+        ids = batch.select("test_id").distinct()
+        rows = batch.select(*TEST_COLUMNS).withColumn("bucket", self._bucket())
+        current = self.stored()
+        if current is None:
+            before = self.spark.createDataFrame([], SOIL_TESTS)
+        else:
+            touched = rows.select("bucket").distinct()
+            old = current.join(F.broadcast(touched), "bucket", "left_semi").join(ids, "test_id", "left_semi")
+            before = old.where(F.size("failed") == 0).select(*TEST_COLUMNS)
+            rows = old.select(*TEST_COLUMNS, "bucket").unionByName(rows)
+        after = failed_rules(latest_versions(rows), farms).where(F.size("failed") == 0).select(*TEST_COLUMNS)
+        return before, after
 
     def apply(self, batch: DataFrame, farms: DataFrame | None, batch_id: str) -> bool:
         """Merge raw test rows into the store. Returns False when ``batch_id`` was
@@ -112,5 +126,38 @@ class TestStore:
             .partitionBy("bucket")
             .parquet(self.table_path)
         )
-        self.spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(self.log_path)
+        BatchLog(self.spark, self.log_path).add(batch_id)
         return True
+
+
+class BatchLog:
+    """Ids of the batches a step has completed, kept as a small Parquet table."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _read(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception as err:  # no batch logged yet
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def has(self, batch_id: str) -> bool:
+        log = self._read()
+        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def add(self, batch_id: str, seq: int = 0) -> None:
+        self.spark.createDataFrame([(batch_id, int(seq))], "batch_id string, seq bigint").write.mode("append").parquet(
+            self.path
+        )
+
+    def last(self) -> str | None:
+        """The batch id logged with the highest seq, or None."""
+        log = self._read()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("seq").desc(), F.col("batch_id").desc()).select("batch_id").first()
+        return None if row is None else row[0]

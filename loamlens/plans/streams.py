@@ -29,7 +29,7 @@ def stream_latest_tests(spark: SparkSession, location: str, root: str | None = N
     """Latest valid test per farm after the whole test file has streamed in."""
     root = root or fresh_dir(spark, "stream-latest-tests")
     S.stream_latest_tests(spark, S.test_stream(spark, _table_files(location, "soil_tests")), root)
-    return spark.read.parquet(f"{root}/latest").drop("farm_bucket")
+    return spark.read.parquet(f"{root}/latest").where(F.col("farm_id").isNotNull()).drop("farm_bucket")
 
 
 def stream_recommendations(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:

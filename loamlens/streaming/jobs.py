@@ -2,8 +2,9 @@
 
 Soil tests arrive as files. Each micro-batch is merged into the curated test
 store (newest version per test wins, so late tests and corrections are
-handled and arrival order does not matter), and the published result is
-refreshed from the store. Progress lives in the stream checkpoint and the
+handled and arrival order does not matter). District statistics advance a
+per-farm sums snapshot by the batch's changes; latest tests are refreshed for
+the farm buckets the batch touches. Progress lives in the stream checkpoint and the
 store's batch log, so a restart neither loses nor double-counts a batch.
 
 Plan requests need no state: each request is planned against static district
@@ -15,12 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loamlens import schemas
 from loamlens.operators import planning as PL
 from loamlens.operators.profiles import latest_tests
-from loamlens.operators.regional import district_stats
-from loamlens.operators.store import TestStore
+from loamlens.operators.regional import district_stats_from_sums, farm_test_sums
+from loamlens.operators.store import BatchLog, TestStore
+from loamlens.session import work_dir
 
 
 def test_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -39,6 +42,11 @@ def _run(writer, available_now: bool):
     return writer.start()
 
 
+def _signed_sums(tests: DataFrame, sign: int) -> DataFrame:
+    sums = farm_test_sums(tests)
+    return sums.select("farm_id", *[(F.col(c) * F.lit(sign)).alias(c) for c in sums.columns if c != "farm_id"])
+
+
 def stream_district_stats(
     spark: SparkSession,
     tests: DataFrame,
@@ -48,41 +56,114 @@ def stream_district_stats(
     available_now: bool = True,
 ):
     """Keep district-name statistics current under ``<root>/stats`` while tests
-    arrive. Returns the streaming query."""
+    arrive. Returns the streaming query.
+
+    Per micro-batch: (1) the change of every mentioned test (its accepted
+    version after the batch minus the one before) is reduced to per-farm
+    deltas and saved; (2) the batch is merged into the curated store; (3) the
+    per-farm sums snapshot is advanced by the saved deltas; (4) statistics are
+    rolled up from the per-farm sums. Each step logs the batch id, so a retry
+    after a failure at any point applies every delta exactly once, and a batch
+    costs work in proportion to the batch and the farm table, not to all tests.
+    """
     store = TestStore(spark, f"{root}/store")
+    deltas_log = BatchLog(spark, f"{root}/logs/deltas")
+    sums_log = BatchLog(spark, f"{root}/logs/sums")
     out = f"{root}/stats"
 
+    def sums_path(batch_id: str) -> str:
+        return f"{root}/farm_sums/{batch_id}"
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        store.apply(batch, None, batch_id=f"epoch-{epoch}")
-        district_stats(districts, farms, store.curated()).write.mode("overwrite").parquet(out)
+        batch_id = f"epoch-{epoch}"
+        delta_path = f"{root}/deltas/{batch_id}"
+        if not deltas_log.has(batch_id):
+            before, after = store.changes(batch)
+            delta = _signed_sums(after, 1).unionByName(_signed_sums(before, -1))
+            delta = delta.groupBy("farm_id").agg(*[F.sum(c).alias(c) for c in delta.columns if c != "farm_id"])
+            delta.write.mode("overwrite").parquet(delta_path)
+            deltas_log.add(batch_id, epoch)
+        store.apply(batch, None, batch_id)
+        if not sums_log.has(batch_id):
+            step = spark.read.parquet(delta_path)
+            prev = sums_log.last()
+            if prev is not None:
+                step = spark.read.parquet(sums_path(prev)).unionByName(step)
+            sums = step.groupBy("farm_id").agg(*[F.sum(c).alias(c) for c in step.columns if c != "farm_id"])
+            sums.where(F.col("tests") != 0).write.mode("overwrite").parquet(sums_path(batch_id))
+            sums_log.add(batch_id, epoch)
+        current = sums_log.last()
+        sums = spark.read.parquet(sums_path(current))
+        district_stats_from_sums(districts, farms, sums).write.mode("overwrite").parquet(out)
 
     writer = tests.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/checkpoint")
     return _run(writer, available_now)
 
 
 def stream_latest_tests(spark: SparkSession, tests: DataFrame, root: str, buckets: int = 16, available_now: bool = True):
-    """Keep each farm's latest valid test current under ``<root>/latest``. After
-    each batch only the farm buckets the batch touched are rewritten. Returns
-    the streaming query."""
+    """Keep each farm's latest valid test current under ``<root>/latest``
+    (partitioned by farm bucket; rows with a NULL farm_id are placeholders that
+    keep emptied buckets replaceable). Returns the streaming query.
+
+    Per micro-batch: (1) the accepted versions before and after the batch of
+    every mentioned test are saved; (2) the batch is merged into the curated
+    store; (3) for the farms those versions belong to, the newest of the
+    current latest test and the new versions wins, except for farms whose
+    current latest test was itself replaced, which are looked up again in the
+    store. Only the touched farm buckets are rewritten. Each step logs the
+    batch id, so a retry after a failure at any point gives the same table.
+    """
     store = TestStore(spark, f"{root}/store")
+    changes_log = BatchLog(spark, f"{root}/logs/changes")
+    latest_log = BatchLog(spark, f"{root}/logs/latest")
     out = f"{root}/latest"
 
-    def farm_bucket(c: str = "farm_id") -> F.Column:
-        return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+    def farm_bucket() -> F.Column:
+        return F.pmod(F.xxhash64("farm_id"), F.lit(buckets)).cast("int")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        if not store.apply(batch, None, batch_id=f"epoch-{epoch}"):
+        batch_id = f"epoch-{epoch}"
+        changes_path = f"{root}/changes/{batch_id}"
+        if not changes_log.has(batch_id):
+            before, after = store.changes(batch)
+            tagged = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+            tagged.write.mode("overwrite").parquet(changes_path)
+            changes_log.add(batch_id, epoch)
+        store.apply(batch, None, batch_id)
+        if latest_log.has(batch_id):
             return
-        touched = batch.select(farm_bucket().alias("farm_bucket")).distinct()
-        cur = store.curated().withColumn("farm_bucket", farm_bucket())
-        cur = cur.join(F.broadcast(touched), "farm_bucket", "left_semi")
-        fresh = latest_tests(cur).withColumn("farm_bucket", farm_bucket())
+        ch = spark.read.parquet(changes_path)
+        farms_hit = ch.select("farm_id").distinct()
+        touched = farms_hit.select(farm_bucket().alias("farm_bucket")).distinct()
+        latest_schema = T.StructType(schemas.SOIL_TESTS.fields + [T.StructField("farm_bucket", T.IntegerType())])
+        try:
+            current = spark.read.schema(latest_schema).parquet(out)
+        except Exception as err:  # first batch: no table yet
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            current = spark.createDataFrame([], latest_schema)
+        current = current.where(F.col("farm_id").isNotNull()).join(F.broadcast(touched), "farm_bucket", "left_semi")
+        replaced = current.join(ch.where(~F.col("_after")).select("test_id"), "test_id", "left_semi").select("farm_id")
+        keep = current.join(farms_hit, "farm_id", "left_anti")
+        hit_current = current.join(farms_hit, "farm_id", "left_semi").join(replaced, "farm_id", "left_anti")
+        candidates = hit_current.drop("farm_bucket").unionByName(
+            ch.where(F.col("_after")).drop("_after").join(replaced, "farm_id", "left_anti")
+        )
+        looked_up = store.curated().join(replaced.distinct(), "farm_id", "left_semi")
+        fresh = latest_tests(candidates.unionByName(looked_up)).withColumn("farm_bucket", farm_bucket())
+        # A touched bucket may end up with no farm; one placeholder row per touched
+        # bucket (NULL farm_id) makes the overwrite replace it all the same.
+        placeholders = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.SOIL_TESTS.fields], "farm_bucket")
+        rows = keep.unionByName(fresh.select(*keep.columns)).unionByName(placeholders.select(*keep.columns))
+        work_dir(spark)
+        rows = rows.checkpoint(eager=True)
         (
-            fresh.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("farm_bucket")
             .parquet(out)
         )
+        latest_log.add(batch_id, epoch)
 
     writer = tests.writeStream.foreachBatch(per_batch).option("checkpointLocation", f"{root}/checkpoint")
     return _run(writer, available_now)

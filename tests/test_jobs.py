@@ -49,10 +49,24 @@ def test_store_merge_equals_full_ingest_and_is_idempotent(spark, odd):
 
 
 def _split_files(spark, df, parts: int) -> str:
+    """Write ``df`` as ``parts`` files, split by arrival time where there is one,
+    so corrections of a test arrive in later files than the test."""
     path = _fresh() + "/in"
-    df.withColumn("_part", F.pmod(F.xxhash64("test_id" if "test_id" in df.columns else "request_id"), F.lit(parts))).repartition(
-        parts, "_part"
-    ).drop("_part").write.parquet(path)
+    key = "recorded_at" if "recorded_at" in df.columns else "request_id"
+    df.repartitionByRange(parts, key).write.parquet(path)
+    return path
+
+
+def _batches(spark, frames) -> str:
+    """Write each frame as its own file, one after another, for one micro-batch each."""
+    path = _fresh() + "/in"
+    for i, frame in enumerate(frames):
+        frame.coalesce(1).write.mode("append").parquet(path)
+        stamp = 1_700_000_000 + i * 10
+        for name in os.listdir(path):
+            full = os.path.join(path, name)
+            if name.endswith(".parquet") and os.path.getmtime(full) > stamp + 5:
+                os.utime(full, (stamp, stamp))
     return path
 
 
@@ -72,7 +86,7 @@ def test_stream_latest_tests_equals_batch(spark, odd):
     src = _split_files(spark, t.soil_tests, 3)
     root = _fresh()
     S.stream_latest_tests(spark, S.test_stream(spark, src, max_files=1), root)
-    got = spark.read.parquet(f"{root}/latest").drop("farm_bucket")
+    got = spark.read.parquet(f"{root}/latest").where("farm_id IS NOT NULL").drop("farm_bucket")
     assert _rows(got, latest_tests(t.valid_tests).columns) == _rows(profiles.latest_tests(spark, odd))
 
 
@@ -211,3 +225,29 @@ def test_refresh_district_surveys_rewrites_only_present_years(spark, sf001):
     stored = spark.read.parquet(target)
     assert _rows(stored.where(F.col("measurement_year") != last)) == others
     assert {r[0] for r in stored.where(F.col("measurement_year") == last).select("samples_analyzed").collect()} == {-1}
+
+
+def test_stream_latest_falls_back_when_the_latest_test_is_corrected(spark):
+    from decimal import Decimal
+
+    from loamlens import schemas
+
+    def row(test_id, farm, day, n, rec):
+        return (test_id, farm, dt.date(2024, 1, day), Decimal(n), Decimal("20"), Decimal("150"), Decimal("7"), None,
+                dt.datetime(2024, 3, rec))
+
+    first = spark.createDataFrame([row(1, 10, 1, "100", 1), row(2, 10, 5, "120", 1), row(3, 11, 3, "90", 1)], schemas.SOIL_TESTS)
+    # Test 2 (farm 10's latest) is corrected to an invalid reading; test 3 moves to farm 10 with an older date.
+    second = spark.createDataFrame([row(2, 10, 5, "-1", 2), row(3, 10, 2, "95", 2)], schemas.SOIL_TESTS)
+    src = _batches(spark, [first, second])
+    root = _fresh()
+    S.stream_latest_tests(spark, S.test_stream(spark, src, max_files=1), root)
+    got = {r["farm_id"]: r["test_id"] for r in spark.read.parquet(f"{root}/latest").where("farm_id IS NOT NULL").collect()}
+    assert got == {10: 3}
+    stats_root = _fresh()
+    farms = spark.createDataFrame([(10, 1, 1, "110001", None), (11, 1, 1, "110001", None)], schemas.FARMS)
+    districts = spark.createDataFrame([(1, 1, "A", None)], schemas.DISTRICTS)
+    S.stream_district_stats(spark, S.test_stream(spark, src, max_files=1), farms, districts, stats_root)
+    stats = spark.read.parquet(f"{stats_root}/stats").first()
+    # Valid tests at the end: 1 (N 100) and 3 (N 95), both on farm 10; farm 11 has none.
+    assert stats["total_farms"] == 3 and str(stats["avg_n"]) == "97.50"
