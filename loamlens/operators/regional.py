@@ -426,7 +426,7 @@ def coverage_growth(states: DataFrame, districts: DataFrame, farms: DataFrame, v
 
 
 def approx_district_quantiles(
-    districts: DataFrame, farms: DataFrame, valid: DataFrame, accuracy: int = 100000
+    districts: DataFrame, farms: DataFrame, valid: DataFrame, accuracy: int = 10000
 ) -> DataFrame:
     """Per district with valid tests: exact test count and approximate 10th, 50th
     and 90th percentiles of nitrogen. The sketch merges map-side, so a district
@@ -563,3 +563,33 @@ def district_map_rows(states: DataFrame, districts: DataFrame, farms: DataFrame,
         ph_status(means["avg_ph"]).alias("ph_status"),
     )
 
+
+
+def district_year_trends(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
+    """Per district and year of located valid tests: tests, unrounded mean N, P
+    and K, and each mean's change from the district's previous tested year
+    (NULL for its first year). The window holds one row per year of a
+    district, so its partitions stay small however many tests a district has."""
+    t = located_tests(states, districts, farms, valid)
+    per_year = t.groupBy("district_id", F.year("test_date").alias("year")).agg(
+        F.first("district_name").alias("district_name"),
+        F.first("state_name").alias("state_name"),
+        F.count(F.lit(1)).alias("tests"),
+        *[F.sum(hundredths(c)).alias(s) for c, s in _READINGS[:3]],
+    )
+    means = per_year.select(
+        "district_id",
+        "district_name",
+        "state_name",
+        F.col("year").cast("int").alias("year"),
+        "tests",
+        mean_double("n_sum", "tests").alias("avg_n"),
+        mean_double("p_sum", "tests").alias("avg_p"),
+        mean_double("k_sum", "tests").alias("avg_k"),
+    )
+    w = Window.partitionBy("district_id").orderBy("year")
+    return means.select(
+        "*",
+        *[(F.col(c) - F.lag(c).over(w)).alias(f"{c}_change") for c in ("avg_n", "avg_p", "avg_k")],
+        F.lag("year").over(w).alias("previous_year"),
+    )

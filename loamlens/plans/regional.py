@@ -131,3 +131,9 @@ def write_surveys(rows: DataFrame, target: str) -> None:
         .partitionBy("measurement_year")
         .parquet(target)
     )
+
+
+def district_year_trends(spark: SparkSession, location: str) -> DataFrame:
+    """Yearly mean N, P, K per district with the change from the previous tested year."""
+    t = Inputs(spark, location)
+    return R.district_year_trends(t.states, t.districts, t.farms, t.valid_tests)

@@ -243,3 +243,17 @@ FILTER_STATE_SQL = """
 SELECT d.district_id, d.name AS district_name, s.name AS state_name
 FROM districts d JOIN states s ON s.state_id = d.state_id
 """
+
+DISTRICT_YEAR_TRENDS_SQL = f"""
+WITH {_LOCATED},
+y AS (
+  SELECT district_id, any_value(district_name) AS district_name, any_value(state_name) AS state_name,
+         CAST(year(test_date) AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS tests,
+         {_mean('nitrogen_val')} AS avg_n, {_mean('phosphorus_val')} AS avg_p, {_mean('potassium_val')} AS avg_k
+  FROM located GROUP BY district_id, year(test_date)
+)
+SELECT y.*, y.avg_n - p.avg_n AS avg_n_change, y.avg_p - p.avg_p AS avg_p_change, y.avg_k - p.avg_k AS avg_k_change,
+       p.year AS previous_year
+FROM y LEFT JOIN y p ON p.district_id = y.district_id
+  AND p.year = (SELECT max(q.year) FROM y q WHERE q.district_id = y.district_id AND q.year < y.year)
+"""

@@ -22,6 +22,7 @@ CASES = [
     ("coverage_growth", P.coverage_growth, S.COVERAGE_GROWTH_SQL),
     ("farms_due_for_retest", P.farms_due_for_retest, S.FARMS_DUE_FOR_RETEST_SQL),
     ("filter_state", P.filter_state, S.FILTER_STATE_SQL),
+    ("district_year_trends", P.district_year_trends, S.DISTRICT_YEAR_TRENDS_SQL),
 ]
 
 
