@@ -192,9 +192,9 @@ def apply_farmer_updates(farmers: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def audit_farmer_updates(farmers: DataFrame, updates: DataFrame) -> DataFrame:
-    """One audit row per distinct update of a known farmer, as the farmer
-    table's update trigger writes it. Updates never change the username, so
-    the stored username is the one before the update."""
+    """One audit row per distinct update of a known farmer, whether or not it
+    changes a value. Updates never change the username, so the stored username
+    is the one before the update."""
     u = distinct_updates(updates).select("update_id", "farmer_id", "updated_at")
     out = u.join(farmers.select("farmer_id", "username"), "farmer_id")
     details = F.concat(

@@ -41,7 +41,7 @@ def classify_ph(tests: DataFrame) -> DataFrame:
 
 
 def gap_doses(tests: DataFrame, target: Decimal | None = Decimal("280"), factor: Decimal | None = Decimal("2.17")) -> DataFrame:
-    """The stored routine's dose rule in exact decimals: 0 when nitrogen reaches
+    """Nitrogen gap dose in exact decimals: 0 when nitrogen reaches
     ``target``, else (target - nitrogen) x factor rounded half away from zero to
     2 places; NULL when nitrogen, target or factor is NULL (0 still wins over a
     NULL factor once nitrogen reaches the target)."""

@@ -6,7 +6,7 @@ final hash aggregation, so a farm holding a large share of all tests collapses
 on the map side before any shuffle. Districts and states are then small
 frames keyed by their ids.
 
-"samples" (also called total_farms) follows the stored view's join semantics:
+"samples" (also called total_farms) counts district-farm-test combinations:
 each farm adds the number of its valid tests, or 1 when it has none, and a
 district without farms adds 0.
 """

@@ -31,7 +31,7 @@ def _mean(col: str) -> str:
     return f"CAST(sum(CAST({col} * 100 AS BIGINT)) AS DOUBLE) / (count({col}) * 100.0)"
 
 
-# Every district-farm-test combination of the stored view: districts LEFT farms LEFT valid tests.
+# Every district-farm-test combination: districts LEFT farms LEFT valid tests.
 _COMBOS = """
 combos AS (
   SELECT d.district_id, d.name AS district_name, d.state_id, f.farm_id, f.farmer_id, v.*
