@@ -3,24 +3,87 @@ foreign keys. Each check is one aggregation or anti join per rule."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loamlens import params
 from loamlens.functions import is_digits
 
 
+def _not_null(c: str) -> tuple[str, Column]:
+    return (f"{c}_null", F.col(c).isNull())
+
+
+def _max_len(c: str, n: int) -> tuple[str, Column]:
+    return (f"{c}_length", F.char_length(c) > n)
+
+
+def _range(c: str, lo: float | None = None, hi: float | None = None) -> tuple[str, Column]:
+    cond = F.lit(False)
+    if lo is not None:
+        cond = cond | (F.col(c) < F.lit(lo))
+    if hi is not None:
+        cond = cond | (F.col(c) > F.lit(hi))
+    return (f"{c}_range", cond)
+
+
+# Row rules of the stored tables, in the order they are reported. Each rule is
+# (name, Column true when the row breaks it). A rule on a NULL value evaluates
+# to NULL and does not fail; only the _null rules catch NULLs.
+TABLE_RULES = {
+    "states": lambda: [_not_null("name"), _not_null("code"), _max_len("name", 100), _max_len("code", 2)],
+    "districts": lambda: [_not_null("state_id"), _not_null("name"), _max_len("name", 100)],
+    "farmers": lambda: [
+        _not_null("username"),
+        _not_null("full_name"),
+        _max_len("username", 100),
+        _max_len("full_name", 150),
+        _max_len("phone", 15),
+    ],
+    "farms": lambda: [
+        _not_null("farmer_id"),
+        _not_null("district_id"),
+        _not_null("postal_code"),
+        ("postal_code_pattern", F.col("postal_code").isNotNull() & ~is_digits("postal_code", 6)),
+    ],
+    "soil_tests": lambda: [
+        _not_null("farm_id"),
+        _not_null("test_date"),
+        _not_null("nitrogen_val"),
+        _not_null("phosphorus_val"),
+        _not_null("potassium_val"),
+        _not_null("ph_val"),
+        _range("nitrogen_val", lo=0),
+        _range("phosphorus_val", lo=0),
+        _range("potassium_val", lo=0),
+        _range("ph_val", lo=0, hi=14),
+    ],
+    "crops": lambda: [
+        _not_null("crop_name"),
+        _max_len("crop_name", 100),
+        ("season_value", ~F.col("season").isin(*params.CROP_SEASONS)),
+    ],
+    "fertilizer_recommendations": lambda: [
+        _not_null("test_id"),
+        _not_null("crop_id"),
+        _not_null("urea_dose"),
+        _not_null("dap_dose"),
+        _not_null("mop_dose"),
+    ],
+}
+
+
+def check_constraints(df: DataFrame, table: str) -> DataFrame:
+    """Add ``failed`` (names of the broken row rules of ``table``, in order) and
+    ``valid`` to every row."""
+    rules = TABLE_RULES[table]()
+    failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
+    return df.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)
+
+
 def check_farm_constraints(farms: DataFrame) -> DataFrame:
-    """Add ``failed`` (rule names in order) and ``valid`` to farm rows. A NULL
-    value fails only its NOT NULL rule."""
-    failed = F.array_compact(
-        F.array(
-            F.when(F.col("farmer_id").isNull(), F.lit("farmer_id_null")),
-            F.when(F.col("district_id").isNull(), F.lit("district_id_null")),
-            F.when(F.col("postal_code").isNull(), F.lit("postal_code_null")),
-            F.when(F.col("postal_code").isNotNull() & ~is_digits("postal_code", 6), F.lit("postal_code_pattern")),
-        )
-    )
-    return farms.withColumn("failed", failed).withColumn("valid", F.size("failed") == 0)
+    """Farm rows checked against the stored farm rules."""
+    return check_constraints(farms, "farms")
 
 
 # Unique keys checked by find_duplicates: (table, key name, columns).

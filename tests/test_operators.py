@@ -207,3 +207,31 @@ def test_crop_suitability_equals_brute_force(spark):
             if ok:
                 brute.append((s[0], r[0]))
     assert got == sorted(brute) and len(got) == 3
+
+
+def test_conform_then_check_soil_tests(spark):
+    from loamlens.operators.quality import check_constraints
+    from loamlens.sources.records import conform_table
+
+    raw = spark.createDataFrame(
+        [("1", "10", "2024-01-01", "1", "1", "1", "14.004"), ("2", "10", "2024-01-01", "1", "1", "1", "14.005"),
+         ("3", "10", "2024-01-01", "1", "1", "1", "100"), ("4", "10", "2024-01-01", "-1", "1", "1", "7")],
+        "test_id string, farm_id string, test_date string, nitrogen_val string, phosphorus_val string, "
+        "potassium_val string, ph_val string",
+    )
+    typed = conform_table(raw, "soil_tests", dt.datetime(2027, 1, 1))
+    rows = {r["test_id"]: r for r in typed.collect()}
+    assert str(rows[1]["ph_val"]) == "14.00" and rows[1]["_failed"] == []
+    assert str(rows[1]["organic_carbon"]) == "0.50"
+    assert rows[3]["ph_val"] is None and rows[3]["_failed"] == ["ph_val"]
+    checked = {r["test_id"]: r["failed"] for r in check_constraints(typed.drop("_failed"), "soil_tests").collect()}
+    assert checked[1] == [] and checked[2] == ["ph_val_range"]
+    assert checked[3] == ["ph_val_null"] and checked[4] == ["nitrogen_val_range"]
+
+
+def test_crop_season_rule(spark):
+    from loamlens.operators.quality import check_constraints
+
+    crops = spark.createDataFrame([(1, "Wheat", "Rabi"), (2, "Odd", "Summer"), (3, "Any", None)], schemas.CROPS)
+    got = {r["crop_id"]: r["failed"] for r in check_constraints(crops, "crops").collect()}
+    assert got == {1: [], 2: ["season_value"], 3: []}
