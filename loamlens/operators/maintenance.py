@@ -17,7 +17,7 @@ from loamlens.session import work_dir
 
 
 def consecutive_ids(
-    df: DataFrame, order: list[str], id_col: str, start: DataFrame | int = 0, partitions: int | None = None
+    df: DataFrame, order: list[str], id_col: str, start: Column | int = 0, partitions: int | None = None
 ) -> DataFrame:
     """Add ``id_col`` = start + 1-based rank of the row by ``order`` (a total order).
 
@@ -27,7 +27,7 @@ def consecutive_ids(
     offset plus its position inside the partition. The ids depend only on the
     rank, so a retry or a different partitioning gives the same ids. The
     partitioned rows are checkpointed once, so both steps read the same rows.
-    ``start`` is a number or a one-row frame with column ``_start``.
+    ``start`` is a number or a scalar Column (such as ``max_id``).
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -40,12 +40,8 @@ def consecutive_ids(
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    if isinstance(start, DataFrame):
-        offsets = offsets.withColumn("_one", F.lit(1)).join(
-            start.select("_start").withColumn("_one", F.lit(1)), "_one"
-        ).drop("_one")
-    else:
-        offsets = offsets.withColumn("_start", F.lit(int(start)).cast("bigint"))
+    first = start.cast("bigint") if isinstance(start, Column) else F.lit(int(start)).cast("bigint")
+    offsets = offsets.withColumn("_start", first)
     # One row per partition of this job: a proven bound for the broadcast.
     out = ranged.join(F.broadcast(offsets), "_pid")
     within = F.col("_mid") - F.shiftleft(F.col("_pid"), 33)
@@ -53,9 +49,9 @@ def consecutive_ids(
     return out.drop("_mid", "_pid", "_before", "_start")
 
 
-def max_id(table: DataFrame, column: str) -> DataFrame:
-    """One-row frame ``_start``: the table's largest id, 0 when empty."""
-    return table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias("_start"))
+def max_id(table: DataFrame, column: str) -> Column:
+    """The table's largest id, 0 when empty, as a scalar subquery Column."""
+    return table.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint")).scalar()
 
 
 def assign_ids(batch: DataFrame, target: DataFrame, id_col: str, order: str) -> DataFrame:
@@ -142,12 +138,11 @@ def register_farmers(
     v = v.withColumn("status", status)
     ok = v.where(F.col("status") == "SUCCESS")
     ok = consecutive_ids(ok, ["seq"], "_rank")
-    f_start = max_id(farmers, "farmer_id").withColumnRenamed("_start", "_f0")
-    m_start = max_id(farms, "farm_id").withColumnRenamed("_start", "_m0")
-    starts = f_start.withColumn("_one", F.lit(1)).join(m_start.withColumn("_one", F.lit(1)), "_one")
-    ok = ok.withColumn("_one", F.lit(1)).join(F.broadcast(starts), "_one")
     ok = ok.withColumns(
-        {"farmer_id": F.col("_f0") + F.col("_rank"), "farm_id": F.col("_m0") + F.col("_rank")}
+        {
+            "farmer_id": max_id(farmers, "farmer_id") + F.col("_rank"),
+            "farm_id": max_id(farms, "farm_id") + F.col("_rank"),
+        }
     )
     ids = ok.select("seq", "farmer_id", "farm_id")
     statuses = v.select("seq", "status").join(ids, "seq", "left")

@@ -35,21 +35,20 @@ def dashboard_report(
         per_district = per_district.where(F.col("state_name") == F.lit(state))
     trends = R.monthly_npk_trends(states, districts, farms, valid, year, state)
 
-    def gathered(df: DataFrame, order: str, name: str) -> DataFrame:
+    def gathered(df: DataFrame, order: str) -> F.Column:
         first = df.columns.index(order)
         cols = [order] + [c for i, c in enumerate(df.columns) if i != first]
-        return df.agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
-
-    parts = [
-        metrics,
-        gathered(per_state, "position", "states"),
-        gathered(per_district, "position", "districts"),
-        gathered(trends, "month", "trends"),
-    ]
-    out = parts[0].withColumn("_one", F.lit(1))
-    for p in parts[1:]:
-        out = out.join(F.broadcast(p.withColumn("_one", F.lit(1))), "_one")
-    return out.select(F.lit(year).alias("year"), F.lit(state).cast("string").alias("state"), "key_metrics", "states", "districts", "trends")
+        return df.agg(F.array_sort(F.collect_list(F.struct(*cols)))).scalar()
+
+    spark = states.sparkSession
+    return spark.range(1).select(
+        F.lit(year).alias("year"),
+        F.lit(state).cast("string").alias("state"),
+        metrics.scalar().alias("key_metrics"),
+        gathered(per_state, "position").alias("states"),
+        gathered(per_district, "position").alias("districts"),
+        gathered(trends, "month").alias("trends"),
+    )
 
 
 def build_dashboard_report(
