@@ -9,11 +9,18 @@ from loamlens.sources.tables import read_table
 
 
 class Inputs:
-    """Lazily read tables of one store, each scanned with its declared schema."""
+    """Lazily read tables of one store, each scanned with its declared schema.
 
-    def __init__(self, spark: SparkSession, location: str):
+    ``valid_tests`` deduplicates and validates the raw soil tests. Setting
+    ``curated`` (for example ``TestStore(...).curated()`` of a store built
+    without a farm check) makes it read those curated tests instead, so
+    repeated jobs skip the per-job deduplication.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, curated: DataFrame | None = None):
         self.spark = spark
         self.location = location
+        self.curated = curated
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -26,4 +33,6 @@ class Inputs:
     @property
     def valid_tests(self) -> DataFrame:
         """The newest version of each soil test, kept when its readings are valid."""
+        if self.curated is not None:
+            return self.curated
         return valid_tests(self.soil_tests)

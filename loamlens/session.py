@@ -18,6 +18,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Starting points for a large cluster reading about 100 TB: shuffle partitions
+# sized for roughly 256 MB each at the biggest shuffle (the soil tests by
+# test_id), file splits of 512 MB, adaptive coalescing toward 256 MB, skew
+# splitting of partitions over 1 GB, and broadcasts capped at 64 MB.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "40000",
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+}
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "loamlens") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
