@@ -29,13 +29,31 @@ from loamlens.session import work_dir
 TEST_COLUMNS = [f.name for f in SOIL_TESTS.fields]
 
 
+def fixed_buckets(spark: SparkSession, path: str, wanted: int | None = None) -> int:
+    """The bucket count recorded at ``path``; on first use, ``wanted`` or the
+    session's shuffle partitions, recorded there so later runs keep it."""
+    try:
+        return int(spark.read.parquet(path).first()["buckets"])
+    except Exception as err:  # nothing recorded yet
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+    n = int(wanted or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(n,)], "buckets int").write.mode("overwrite").parquet(path)
+    return n
+
+
 class TestStore:
-    """Curated soil tests stored under ``root`` (a folder on shared storage)."""
+    """Curated soil tests stored under ``root`` (a folder on shared storage).
+
+    ``buckets`` is fixed when the store is created (by default the session's
+    shuffle partitions, so it grows with the cluster's sizing) and recorded in
+    the store; it is also the partition count of every merge's shuffle.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = buckets
+        self.buckets = fixed_buckets(spark, f"{self.root}/meta", buckets)
         self.table_path = f"{self.root}/tests"
         self.log_path = f"{self.root}/applied_batches"
 

@@ -22,7 +22,7 @@ from loamlens import schemas
 from loamlens.operators import planning as PL
 from loamlens.operators.profiles import latest_tests
 from loamlens.operators.regional import district_stats_from_sums, farm_test_sums
-from loamlens.operators.store import BatchLog, TestStore
+from loamlens.operators.store import BatchLog, TestStore, fixed_buckets
 from loamlens.session import work_dir
 
 
@@ -100,7 +100,9 @@ def stream_district_stats(
     return _run(writer, available_now)
 
 
-def stream_latest_tests(spark: SparkSession, tests: DataFrame, root: str, buckets: int = 16, available_now: bool = True):
+def stream_latest_tests(
+    spark: SparkSession, tests: DataFrame, root: str, buckets: int | None = None, available_now: bool = True
+):
     """Keep each farm's latest valid test current under ``<root>/latest``
     (partitioned by farm bucket; rows with a NULL farm_id are placeholders that
     keep emptied buckets replaceable). Returns the streaming query.
@@ -114,12 +116,13 @@ def stream_latest_tests(spark: SparkSession, tests: DataFrame, root: str, bucket
     batch id, so a retry after a failure at any point gives the same table.
     """
     store = TestStore(spark, f"{root}/store")
+    farm_buckets = fixed_buckets(spark, f"{root}/latest_meta", buckets)
     changes_log = BatchLog(spark, f"{root}/logs/changes")
     latest_log = BatchLog(spark, f"{root}/logs/latest")
     out = f"{root}/latest"
 
     def farm_bucket() -> F.Column:
-        return F.pmod(F.xxhash64("farm_id"), F.lit(buckets)).cast("int")
+        return F.pmod(F.xxhash64("farm_id"), F.lit(farm_buckets)).cast("int")
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch_id = f"epoch-{epoch}"
