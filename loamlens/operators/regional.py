@@ -45,6 +45,13 @@ _READINGS = (
 )
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Cache a small frame (bounded by districts or states) that several
+    branches of one job read, so the soil tests behind it are read and
+    shuffled once. Lost cached blocks are recomputed from lineage."""
+    return df.cache()
+
+
 def farm_test_sums(valid: DataFrame) -> DataFrame:
     """Per farm_id: number of valid tests, exact sums of hundredths of each
     reading, and the number of tests with organic carbon."""
@@ -227,7 +234,12 @@ def state_npk_bands(states: DataFrame, districts: DataFrame, farms: DataFrame, v
 def key_metrics(districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """One row: distinct district names, total samples and the plain mean of the
     non-NULL rounded nitrogen means of those names."""
-    name_stats = rounded_means(name_rollup(district_rollup(districts, farms, valid)))
+    return key_metrics_from(district_rollup(districts, farms, valid))
+
+
+def key_metrics_from(rollup: DataFrame) -> DataFrame:
+    """``key_metrics`` from a district roll-up."""
+    name_stats = rounded_means(name_rollup(rollup))
     return name_stats.agg(
         F.count("district_name").alias("districts_covered"),
         F.coalesce(F.sum("samples"), F.lit(0)).cast("bigint").alias("total_samples"),
@@ -244,7 +256,12 @@ def _positions(df: DataFrame, *order: Column) -> DataFrame:
 def state_distribution(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """Per state with districts: district count, samples and the pooled unrounded
     mean nitrogen of its tests (0 without tests), positioned by samples."""
-    rollup = district_rollup(districts, farms, valid).drop("district_name")
+    return state_distribution_from(states, district_rollup(districts, farms, valid))
+
+
+def state_distribution_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
+    """``state_distribution`` from a district roll-up."""
+    rollup = rollup.drop("district_name")
     per_state = (
         rollup.join(states.select("state_id", F.col("name").alias("state_name")), "state_id")
         .groupBy("state_id", "state_name")
@@ -268,7 +285,11 @@ def state_distribution(states: DataFrame, districts: DataFrame, farms: DataFrame
 def district_summary_rows(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """Per district whose state exists: samples, unrounded means (NULL as 0) and
     the dashboard statuses, positioned by samples, district name, state name."""
-    rollup = district_rollup(districts, farms, valid)
+    return district_summary_rows_from(states, district_rollup(districts, farms, valid))
+
+
+def district_summary_rows_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
+    """``district_summary_rows`` from a district roll-up."""
     geo = rollup.join(states.select("state_id", F.col("name").alias("state_name")), "state_id")
     zero = F.lit(0.0)
     out = geo.select(
@@ -294,7 +315,12 @@ def district_summary_rows(states: DataFrame, districts: DataFrame, farms: DataFr
 
 def district_summary(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """The dashboard's district table."""
-    return district_summary_rows(states, districts, farms, valid).select(
+    return district_summary_from(states, district_rollup(districts, farms, valid))
+
+
+def district_summary_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
+    """``district_summary`` from a district roll-up."""
+    return district_summary_rows_from(states, rollup).select(
         "position",
         "district_id",
         "district_name",
@@ -403,13 +429,15 @@ def coverage_growth(states: DataFrame, districts: DataFrame, farms: DataFrame, v
         F.count(F.lit(1)).alias("samples"),
         F.count_distinct("farmer_id").alias("farmers_reached"),
     )
-    prev = per_year.select(
-        (F.col("year") + 1).alias("year"),
-        F.col("districts_tested").alias("p_d"),
-        F.col("samples").alias("p_s"),
-        F.col("farmers_reached").alias("p_f"),
+    # One row per calendar year: a single ordered partition of a few dozen rows.
+    w = Window.orderBy("year")
+    prior = F.lag("year").over(w) == F.col("year") - 1
+    out = per_year.select(
+        "*",
+        F.when(prior, F.lag("districts_tested").over(w)).alias("p_d"),
+        F.when(prior, F.lag("samples").over(w)).alias("p_s"),
+        F.when(prior, F.lag("farmers_reached").over(w)).alias("p_f"),
     )
-    out = per_year.join(prev, "year", "left")
 
     def growth(cur: str, before: str) -> Column:
         return F.try_divide((F.col(cur) - F.col(before)).cast("double") * F.lit(100.0), F.col(before).cast("double"))
@@ -455,10 +483,12 @@ def approx_reach_counts(
     the union of the state sketches, so the tests are aggregated once.
     """
     t = located_tests(states, districts, farms, valid, farm_columns=("farmer_id",))
-    per_state = t.groupBy("state_name").agg(
-        F.count(F.lit(1)).alias("tests"),
-        F.hll_sketch_agg("farm_id", lg_k).alias("_farms"),
-        F.hll_sketch_agg("farmer_id", lg_k).alias("_farmers"),
+    per_state = shared(
+        t.groupBy("state_name").agg(
+            F.count(F.lit(1)).alias("tests"),
+            F.hll_sketch_agg("farm_id", lg_k).alias("_farms"),
+            F.hll_sketch_agg("farmer_id", lg_k).alias("_farmers"),
+        )
     )
     overall = per_state.agg(
         F.sum("tests").alias("tests"),

@@ -28,9 +28,11 @@ def dashboard_report(
     The state and district tables each hold at most one entry per state or
     district, so gathering them into one row is bounded by the geography.
     """
-    metrics = R.key_metrics(districts, farms, valid).select(F.struct("*").alias("key_metrics"))
-    per_state = R.state_distribution(states, districts, farms, valid)
-    per_district = R.district_summary(states, districts, farms, valid)
+    # One district roll-up (a row per district) feeds the three tables.
+    rollup = R.shared(R.district_rollup(districts, farms, valid))
+    metrics = R.key_metrics_from(rollup).select(F.struct("*").alias("key_metrics"))
+    per_state = R.state_distribution_from(states, rollup)
+    per_district = R.district_summary_from(states, rollup)
     if state is not None and state != "":
         per_district = per_district.where(F.col("state_name") == F.lit(state))
     trends = R.monthly_npk_trends(states, districts, farms, valid, year, state)
