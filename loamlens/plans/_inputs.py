@@ -36,3 +36,20 @@ class Inputs:
         if self.curated is not None:
             return self.curated
         return valid_tests(self.soil_tests)
+
+
+def output_folder(spark: SparkSession, target: str | None, name: str) -> str:
+    """``target``, or a new run folder under the shared work folder."""
+    from loamlens.session import fresh_dir
+
+    return target.rstrip("/") if target else fresh_dir(spark, name)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # a missing or empty folder surfaces as an analysis error
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from loamlens.operators import maintenance as M
 from loamlens.operators import quality as Q
-from loamlens.plans._inputs import Inputs
-from loamlens.session import fresh_dir, work_dir
+from loamlens.plans._inputs import Inputs, output_folder, read_if_exists
+from loamlens.session import work_dir
 
 # Source and target (year, season) of the survey load when none are given.
 DEFAULT_SURVEY_SOURCE = (2026, "Kharif")
@@ -18,10 +18,14 @@ DEFAULT_SURVEY_TARGET = (2027, "Kharif")
 DEFAULT_REGISTRATION_TIME = _dt.datetime(2027, 1, 1)
 
 
-def insert_missing(spark: SparkSession, location: str) -> DataFrame:
-    """Sign-ups that an insert-if-absent merge by username adds to the farmers."""
+def insert_missing(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Sign-ups that an insert-if-absent merge by username adds to the farmers,
+    appended to ``target`` (a new run folder when not given) and read back."""
     t = Inputs(spark, location)
-    return M.insert_missing(t.farmers, t.signups, "username", "seq").select("seq", "username", "full_name", "phone")
+    folder = output_folder(spark, target, "inserted-signups")
+    added = M.insert_missing(t.farmers, t.signups, "username", "seq").select("seq", "username", "full_name", "phone")
+    added.write.mode("append").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def assign_ids(spark: SparkSession, location: str) -> DataFrame:
@@ -31,85 +35,91 @@ def assign_ids(spark: SparkSession, location: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Field checks of every sign-up."""
+    """Field checks of every sign-up (the operator also attaches a field-to-message map)."""
     return M.validate_signups(Inputs(spark, location).signups).select("seq", "valid", "failed")
 
 
 def register_farmers(
     spark: SparkSession, location: str, target: str | None = None, as_of: _dt.datetime = DEFAULT_REGISTRATION_TIME
 ) -> DataFrame:
-    """Status and new ids of every sign-up. With ``target``, the accepted farmers
-    and farms are appended under ``<target>/farmers`` and ``<target>/farms``."""
+    """Status and new ids of every sign-up. The accepted farmers and their farms
+    are appended under ``<target>/farmers`` and ``<target>/farms`` (a new run
+    folder when not given); rejected rows write nothing."""
     t = Inputs(spark, location)
+    folder = output_folder(spark, target, "registrations")
     statuses, new_farmers, new_farms = M.register_farmers(t.signups, t.farmers, t.farms, t.districts, as_of)
-    if target:
-        work_dir(spark)
-        statuses = statuses.checkpoint(eager=True)
-        new_farmers.write.mode("append").parquet(f"{target}/farmers")
-        new_farms.write.mode("append").parquet(f"{target}/farms")
+    work_dir(spark)
+    statuses = statuses.checkpoint(eager=True)
+    new_farmers.write.mode("append").parquet(f"{folder}/farmers")
+    new_farms.write.mode("append").parquet(f"{folder}/farms")
     return statuses
 
 
-def apply_farmer_updates(spark: SparkSession, location: str) -> DataFrame:
-    """The farmer table after all account changes."""
-    t = Inputs(spark, location)
-    return M.apply_farmer_updates(t.farmers, t.farmer_updates)
-
-
-def audit_farmer_updates(spark: SparkSession, location: str) -> DataFrame:
-    """Audit rows of all applied account changes."""
-    t = Inputs(spark, location)
-    return M.audit_farmer_updates(t.farmers, t.farmer_updates)
-
-
-def write_farmer_updates(spark: SparkSession, location: str, target: str) -> DataFrame:
-    """Write the updated farmer table and append its audit rows with new log ids
-    under ``target``; returns the audit rows written."""
+def write_farmer_updates(spark: SparkSession, location: str, target: str | None = None) -> str:
+    """Write the updated farmer table to ``<target>/farmers`` and append one audit
+    row per applied update, with new log ids, to ``<target>/audit_logs``.
+    Returns the folder."""
     t = Inputs(spark, location)
+    folder = output_folder(spark, target, "farmer-updates")
     updated = M.apply_farmer_updates(t.farmers, t.farmer_updates)
     audit = M.audit_farmer_updates(t.farmers, t.farmer_updates)
-    log_path = f"{target}/audit_logs"
-    try:
-        existing = spark.read.parquet(log_path)
-    except Exception as err:  # no audit log yet
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    log_path = f"{folder}/audit_logs"
+    existing = read_if_exists(spark, log_path)
+    if existing is None:
         existing = spark.createDataFrame([], "log_id bigint")
     rows = M.consecutive_ids(audit, ["changed_on", "update_id"], "log_id", M.max_id(existing, "log_id"))
-    updated.write.mode("overwrite").parquet(f"{target}/farmers")
+    updated.write.mode("overwrite").parquet(f"{folder}/farmers")
     rows.write.mode("append").parquet(log_path)
-    return spark.read.parquet(log_path)
+    return folder
+
+
+def apply_farmer_updates(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """The farmer table after all account changes, written with its audit rows
+    and read back."""
+    folder = write_farmer_updates(spark, location, target)
+    return spark.read.parquet(f"{folder}/farmers")
+
+
+def audit_farmer_updates(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Audit rows of all applied account changes, appended to the audit log with
+    new log ids and read back."""
+    folder = write_farmer_updates(spark, location, target)
+    return spark.read.parquet(f"{folder}/audit_logs").select(
+        "update_id", "table_name", "action", "details", "changed_by", "changed_on"
+    )
 
 
 def cascade_delete(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Keys removed by deleting inactive farmers and their dependants. With
-    ``target``, the four tables without the deleted rows are written there."""
+    """Keys removed by deleting inactive farmers and their dependants; the four
+    tables without the deleted rows are written under ``target`` (a new run
+    folder when not given)."""
     t = Inputs(spark, location)
+    folder = output_folder(spark, target, "cascade-delete")
     removed = M.cascade_delete(t.farmers, t.farms, t.soil_tests, t.fertilizer_recommendations)
-    if target:
-        keys = {"farmers": "farmer_id", "farms": "farm_id", "soil_tests": "test_id", "fertilizer_recommendations": "rec_id"}
-        for name, key in keys.items():
-            kept = getattr(t, name).join(removed[name], key, "left_anti")
-            kept.write.mode("error").parquet(f"{target}/{name}")
-    return M.deleted_keys(removed)
+    work_dir(spark)
+    keys_removed = M.deleted_keys(removed).checkpoint(eager=True)
+    keys = {"farmers": "farmer_id", "farms": "farm_id", "soil_tests": "test_id", "fertilizer_recommendations": "rec_id"}
+    for name, key in keys.items():
+        gone = keys_removed.where(F.col("table_name") == name).select(F.col("deleted_id").alias(key))
+        getattr(t, name).join(gone, key, "left_anti").write.mode("error").parquet(f"{folder}/{name}")
+    return keys_removed
 
 
 def normalize_roster(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """State, district, farmer and farm ids of a roster; with ``target`` the four
-    tables are written there."""
+    """State, district, farmer and farm ids of a roster; the four tables are
+    written under ``target`` (a new run folder when not given)."""
     t = Inputs(spark, location)
-    out = M.normalize_roster(t.signups, t.states)
-    if target:
-        work_dir(spark)
-        out = out.checkpoint(eager=True)
-        out.select("state_id", F.col("state").alias("name"), F.col("state_code").alias("code")).distinct().write.parquet(
-            f"{target}/states"
-        )
-        out.select("district_id", "state_id", F.col("district_name").alias("name")).distinct().write.parquet(
-            f"{target}/districts"
-        )
-        out.select("farmer_id", "username", "full_name").write.parquet(f"{target}/farmers")
-        out.select("farm_id", "farmer_id", "district_id", "postal_code").write.parquet(f"{target}/farms")
+    folder = output_folder(spark, target, "roster")
+    work_dir(spark)
+    out = M.normalize_roster(t.signups, t.states).checkpoint(eager=True)
+    out.select("state_id", F.col("state").alias("name"), F.col("state_code").alias("code")).distinct().write.parquet(
+        f"{folder}/states"
+    )
+    out.select("district_id", "state_id", F.col("district_name").alias("name")).distinct().write.parquet(
+        f"{folder}/districts"
+    )
+    out.select("farmer_id", "username", "full_name").write.parquet(f"{folder}/farmers")
+    out.select("farm_id", "farmer_id", "district_id", "postal_code").write.parquet(f"{folder}/farms")
     return out.select("seq", "farmer_id", "farm_id", "state_id", "state_code", "district_id", "district_name")
 
 
@@ -120,28 +130,30 @@ def load_surveys(
     target_period: tuple[int, str] = DEFAULT_SURVEY_TARGET,
     target: str | None = None,
 ) -> DataFrame:
-    """Survey rows to add for one year and season. With ``target`` (a folder of
-    survey Parquet), rows are appended there with new ids, and surveys already
-    there are taken into account, so a second run adds nothing."""
+    """Survey rows to add for one year and season, appended with new ids to
+    ``target`` (a new run folder when not given). Surveys already stored there
+    count as present, so a second run into the same folder adds nothing."""
     t = Inputs(spark, location)
-    stored = spark.read.parquet(target) if target else t.district_surveys
+    folder = output_folder(spark, target, "surveys")
+    added_before = read_if_exists(spark, folder)
+    stored = t.district_surveys
+    if added_before is not None:
+        stored = stored.unionByName(added_before, allowMissingColumns=True)
     values = M.survey_values(t.district_surveys, *source)
-    rows = M.load_surveys(t.districts, t.states, stored, values, *target_period)
-    if target:
-        work_dir(spark)
-        rows = rows.checkpoint(eager=True)
-        with_ids = M.consecutive_ids(rows, ["district_id"], "id", M.max_id(stored, "id"))
-        with_ids.write.mode("append").parquet(target)
+    work_dir(spark)
+    rows = M.load_surveys(t.districts, t.states, stored, values, *target_period).checkpoint(eager=True)
+    with_ids = M.consecutive_ids(rows, ["district_id"], "id", M.max_id(stored, "id"))
+    with_ids.write.mode("append").parquet(folder)
     return rows
 
 
 def check_constraints(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Farm rows checked against the stored table's rules; with ``target`` the
-    valid and rejected rows are written to separate folders."""
-    out = Q.check_farm_constraints(Inputs(spark, location).farms)
-    if target:
-        out.write.partitionBy("valid").parquet(target)
-    return out.select("farm_id", "valid", "failed")
+    """Farm rows checked against the stored table's rules; valid and rejected
+    rows are written to separate folders (``valid=true`` and ``valid=false``)
+    under ``target`` (a new run folder when not given) and read back."""
+    folder = output_folder(spark, target, "farm-checks")
+    Q.check_farm_constraints(Inputs(spark, location).farms).write.partitionBy("valid").parquet(folder)
+    return spark.read.parquet(folder).select("farm_id", F.col("valid").cast("boolean"), "failed")
 
 
 def find_duplicates(spark: SparkSession, location: str) -> DataFrame:
@@ -154,8 +166,3 @@ def find_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Foreign-key violations."""
     t = Inputs(spark, location)
     return Q.find_orphans({n: getattr(t, n) for n in ("states", "districts", "farmers", "farms", "soil_tests", "crops", "fertilizer_recommendations")})
-
-
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new output folder for one run of a writing job."""
-    return fresh_dir(spark, name)

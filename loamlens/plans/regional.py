@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from loamlens.operators import regional as R
-from loamlens.plans._inputs import Inputs
+from loamlens.plans._inputs import Inputs, output_folder
 
 # Year and state used by the monthly trend job when none is given.
 DEFAULT_TREND_YEAR = 2024
@@ -112,14 +112,14 @@ def filter_state(spark: SparkSession, location: str, state: str | None = None) -
 
 
 def refresh_district_surveys(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Survey rows per district and year rolled up from the soil tests. With
-    ``target``, they are written partitioned by measurement_year and only the
-    years present are replaced; other years stay."""
+    """Survey rows per district and year rolled up from the soil tests, written
+    to ``target`` (a new run folder when not given) partitioned by
+    measurement_year, replacing only the years present, and read back."""
     t = Inputs(spark, location)
+    folder = output_folder(spark, target, "district-surveys")
     rows = R.survey_rollup(t.states, t.districts, t.farms, t.valid_tests)
-    if target:
-        write_surveys(rows, target)
-    return rows
+    write_surveys(rows, folder)
+    return spark.read.parquet(folder).select(*rows.columns)
 
 
 def write_surveys(rows: DataFrame, target: str) -> None:
