@@ -162,27 +162,37 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["update_id"])
 
 
+def apply_updates(
+    target: DataFrame, changes: DataFrame, key: str, order: list[str], columns: dict[str, str]
+) -> DataFrame:
+    """Keyed column updates. Per key, the change with the highest ``order``
+    wins; each target column in ``columns`` (target column -> change column)
+    takes that change's value when it is not NULL. Keys absent from the target
+    change nothing. Aggregated per key with partial aggregation, so a key with
+    very many changes is reduced on the map side."""
+    newest = changes.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c).alias(t) for t, c in columns.items()]), F.struct(*order)).alias("_new")
+    )
+    out = target.join(newest, key, "left")
+    return out.select(
+        *[
+            F.coalesce(F.col(f"_new.{c}"), F.col(c)).alias(c) if c in columns else F.col(c)
+            for c in target.columns
+        ]
+    )
+
+
 def apply_farmer_updates(farmers: DataFrame, updates: DataFrame) -> DataFrame:
     """The farmer table after all updates: newest login time; full name and
     phone from the newest profile update (ties to the higher update_id) where
     that value is not NULL. Unknown farmers are ignored; order of arrival does
     not matter."""
     u = distinct_updates(updates)
-    logins = u.where(F.col("kind") == "login").groupBy("farmer_id").agg(F.max("updated_at").alias("_login"))
-    profiles = (
-        u.where(F.col("kind") == "profile")
-        .groupBy("farmer_id")
-        .agg(F.max_by(F.struct("full_name", "phone"), F.struct("updated_at", "update_id")).alias("_p"))
-    )
-    out = farmers.join(logins, "farmer_id", "left").join(profiles, "farmer_id", "left")
-    return out.select(
-        "farmer_id",
-        "username",
-        F.coalesce(F.col("_p.full_name"), F.col("full_name")).alias("full_name"),
-        F.coalesce(F.col("_p.phone"), F.col("phone")).alias("phone"),
-        "created_at",
-        F.coalesce(F.col("_login"), F.col("last_login")).alias("last_login"),
-        "is_active",
+    logins = u.where(F.col("kind") == "login").withColumn("last_login", F.col("updated_at"))
+    out = apply_updates(farmers, logins, "farmer_id", ["updated_at", "update_id"], {"last_login": "last_login"})
+    profiles = u.where(F.col("kind") == "profile")
+    return apply_updates(
+        out, profiles, "farmer_id", ["updated_at", "update_id"], {"full_name": "full_name", "phone": "phone"}
     )
 
 

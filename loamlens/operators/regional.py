@@ -623,3 +623,15 @@ def district_year_trends(states: DataFrame, districts: DataFrame, farms: DataFra
         *[(F.col(c) - F.lag(c).over(w)).alias(f"{c}_change") for c in ("avg_n", "avg_p", "avg_k")],
         F.lag("year").over(w).alias("previous_year"),
     )
+
+
+def district_layer(
+    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, state: str | None = None
+) -> DataFrame:
+    """Map-layer rows: every district whose state exists with its name's
+    statistics and map-scale statuses, limited afterwards to one exact state
+    name when given (same-named districts elsewhere still share the figures)."""
+    rows = district_map_rows(states, districts, farms, valid)
+    if state is not None and state != "":
+        rows = rows.where(F.col("state_name") == F.lit(state))
+    return rows

@@ -84,6 +84,16 @@ TIP_CODES = (
 # Soil-card advice codes, in display order.
 ADVICE_CODES = ("nitrogen_low", "phosphorus_low", "potassium_low", "ph_acidic", "ph_alkaline", "excellent")
 
+# Title and description of each soil-card advice code (our own wording; replaceable).
+ADVICE_TEXT = {
+    "nitrogen_low": ("Add nitrogen", "Apply urea at 120 to 150 kg/ha, split between sowing and top-dressing."),
+    "phosphorus_low": ("Add phosphorus", "Apply DAP or SSP at sowing."),
+    "potassium_low": ("Add potassium", "Apply MOP at sowing."),
+    "ph_acidic": ("Correct acidity", "Apply lime to raise the pH."),
+    "ph_alkaline": ("Correct alkalinity", "Apply sulfur or gypsum to lower the pH."),
+    "excellent": ("Soil in good health", "Keep the present practice and retest in two to three years."),
+}
+
 # Readings shown on a soil card when a farm has no usable nitrogen or phosphorus value.
 UNTESTED_CARD = {"nitrogen": 250.0, "phosphorus": 20.0, "potassium": 200.0, "ph": 7.0}
 

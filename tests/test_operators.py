@@ -235,3 +235,33 @@ def test_crop_season_rule(spark):
     crops = spark.createDataFrame([(1, "Wheat", "Rabi"), (2, "Odd", "Summer"), (3, "Any", None)], schemas.CROPS)
     got = {r["crop_id"]: r["failed"] for r in check_constraints(crops, "crops").collect()}
     assert got == {1: [], 2: ["season_value"], 3: []}
+
+
+def test_apply_updates_newest_non_null_wins(spark):
+    target = spark.createDataFrame([(1, "a", "x"), (2, "b", "y")], "id bigint, name string, phone string")
+    changes = spark.createDataFrame(
+        [(1, 10, 1, "a1", None), (1, 10, 2, "a2", "p2"), (1, 5, 3, "old", "old"), (2, 7, 1, None, "q"), (9, 1, 1, "z", "z")],
+        "id bigint, at int, seq int, name string, phone string",
+    )
+    got = {r["id"]: (r["name"], r["phone"]) for r in M.apply_updates(target, changes, "id", ["at", "seq"], {"name": "name", "phone": "phone"}).collect()}
+    assert got == {1: ("a2", "p2"), 2: ("b", "q")}
+
+
+def test_soil_advisories_in_order(spark):
+    from loamlens.operators.profiles import soil_advisories
+
+    cards = spark.createDataFrame([(1, ["nitrogen_low", "ph_acidic"]), (2, ["excellent"])], "farmer_id bigint, advice array<string>")
+    rows = [(r["farmer_id"], r["position"], r["code"], r["title"] is not None) for r in soil_advisories(cards).orderBy("farmer_id", "position").collect()]
+    assert rows == [(1, 1, "nitrogen_low", True), (1, 2, "ph_acidic", True), (2, 1, "excellent", True)]
+
+
+def test_untested_card_and_sufficiency(spark):
+    from loamlens.operators.profiles import fill_untested, nutrient_sufficiency
+
+    df = spark.createDataFrame(
+        [(1, Decimal("280"), Decimal("30"), Decimal("150"), Decimal("6.8")), (2, None, Decimal("0"), None, None)],
+        "id int, nitrogen_val decimal(10,2), phosphorus_val decimal(10,2), potassium_val decimal(10,2), ph_val decimal(4,2)",
+    )
+    got = {r["id"]: r for r in nutrient_sufficiency(fill_untested(df)).collect()}
+    assert (got[1]["nitrogen_pct"], got[1]["phosphorus_pct"], got[1]["potassium_pct"]) == (50, 100, 54)
+    assert got[2]["untested"] and str(got[2]["nitrogen"]) == "250.00" and got[2]["nitrogen_status"] == "Medium"
