@@ -251,3 +251,14 @@ def test_stream_latest_falls_back_when_the_latest_test_is_corrected(spark):
     stats = spark.read.parquet(f"{stats_root}/stats").first()
     # Valid tests at the end: 1 (N 100) and 3 (N 95), both on farm 10; farm 11 has none.
     assert stats["total_farms"] == 3 and str(stats["avg_n"]) == "97.50"
+
+
+def test_export_csv_keeps_spaces_and_quotes(spark):
+    from loamlens.sources.records import export_csv
+
+    # Values made up for this test.
+    df = spark.createDataFrame([(1, " padded ", 'say "hi", then go')], "id int, a string, b string")
+    path = _fresh() + "/csv"
+    export_csv(df, path)
+    back = spark.read.option("header", "true").option("escape", '"').csv(path).collect()
+    assert back[0]["a"] == " padded " and back[0]["b"] == 'say "hi", then go'
