@@ -306,3 +306,17 @@ def load_surveys(
         F.lit(year).cast("int").alias("measurement_year"),
         F.lit(season).alias("season"),
     )
+
+
+def farmer_activity(farmers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per known farmer and calendar month of updated_at: the number of logins,
+    profile changes and password changes, retried copies counted once. One
+    aggregation with partial sums, so a farmer with very many logins is
+    reduced on the map side."""
+    u = distinct_updates(updates).join(farmers.select("farmer_id"), "farmer_id", "left_semi")
+    month = F.date_trunc("month", F.col("updated_at")).cast("date")
+    return u.groupBy("farmer_id", month.alias("month")).agg(
+        F.count_if(F.col("kind") == "login").alias("logins"),
+        F.count_if(F.col("kind") == "profile").alias("profile_changes"),
+        F.count_if(F.col("kind") == "password").alias("password_changes"),
+    )

@@ -166,3 +166,9 @@ def find_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Foreign-key violations."""
     t = Inputs(spark, location)
     return Q.find_orphans({n: getattr(t, n) for n in ("states", "districts", "farmers", "farms", "soil_tests", "crops", "fertilizer_recommendations")})
+
+
+def farmer_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly logins, profile changes and password changes per farmer."""
+    t = Inputs(spark, location)
+    return M.farmer_activity(t.farmers, t.farmer_updates)

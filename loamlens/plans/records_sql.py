@@ -342,3 +342,12 @@ UNION ALL SELECT 'crops', 'loaded', count(*) FROM crops
 UNION ALL SELECT 'crop_ranges', 'loaded', count(*) FROM crop_ranges
 UNION ALL SELECT 'district_surveys', 'loaded', count(*) FROM district_surveys
 """
+
+FARMER_ACTIVITY_SQL = """
+WITH u AS (SELECT DISTINCT * FROM farmer_updates WHERE farmer_id IN (SELECT farmer_id FROM farmers))
+SELECT farmer_id, CAST(date_trunc('month', updated_at) AS DATE) AS month,
+       CAST(count(*) FILTER (WHERE kind = 'login') AS BIGINT) AS logins,
+       CAST(count(*) FILTER (WHERE kind = 'profile') AS BIGINT) AS profile_changes,
+       CAST(count(*) FILTER (WHERE kind = 'password') AS BIGINT) AS password_changes
+FROM u GROUP BY 1, 2
+"""

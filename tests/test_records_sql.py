@@ -24,6 +24,7 @@ CASES = [
     ("split_applications", planning.split_applications, S.SPLIT_APPLICATIONS_SQL),
     ("balanced_plan", planning.balanced_plan, S.BALANCED_PLAN_SQL),
     ("read_tables", io.read_tables_job, S.READ_TABLES_SQL),
+    ("farmer_activity", maintenance.farmer_activity, S.FARMER_ACTIVITY_SQL),
 ]
 
 
