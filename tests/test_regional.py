@@ -91,3 +91,19 @@ def test_approx_reach_within_two_percent(spark, sf001, duck):
         assert g[1] == n
         assert abs(g[2] - farms) <= 0.02 * farms
         assert abs(g[3] - farmers) <= 0.02 * farmers
+
+
+def test_dashboard_report_equals_its_parts(spark, sf001):
+    from loamlens.plans import dashboard
+
+    report = dashboard.build_dashboard_report(spark, sf001, year=2024).first()
+    km = P.key_metrics(spark, sf001).first()
+    assert report["key_metrics"].asDict() == km.asDict()
+    states = [r.asDict() for r in report["states"]]
+    assert states == [r.asDict() for r in P.state_distribution(spark, sf001).orderBy("position").collect()]
+    districts = [r.asDict() for r in report["districts"]]
+    assert districts == [r.asDict() for r in P.district_summary(spark, sf001).orderBy("position").collect()]
+    trends = [r.asDict() for r in report["trends"]]
+    assert trends == [r.asDict() for r in P.monthly_npk_trends(spark, sf001, 2024).orderBy("month").collect()]
+    one = dashboard.build_dashboard_report(spark, sf001, year=2024, state=states[0]["state_name"]).first()
+    assert {d["state_name"] for d in one["districts"]} == {states[0]["state_name"]}
