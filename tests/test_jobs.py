@@ -262,3 +262,21 @@ def test_export_csv_keeps_spaces_and_quotes(spark):
     export_csv(df, path)
     back = spark.read.option("header", "true").option("escape", '"').csv(path).collect()
     assert back[0]["a"] == " padded " and back[0]["b"] == 'say "hi", then go'
+
+
+def test_parallel_read_equals_single_read(spark, sf001):
+    from loamlens.sources.tables import read_table
+
+    conf = spark.conf
+    saved = conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+        many = read_table(spark, sf001, "soil_tests")
+        parts = many.rdd.getNumPartitions()
+        rows_many = _rows(many)
+        conf.set("spark.sql.files.maxPartitionBytes", str(1 << 30))
+        single = read_table(spark, sf001, "soil_tests").coalesce(1)
+        assert parts > 1
+        assert rows_many == _rows(single)
+    finally:
+        conf.set("spark.sql.files.maxPartitionBytes", saved)
