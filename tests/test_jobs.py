@@ -280,3 +280,40 @@ def test_parallel_read_equals_single_read(spark, sf001):
         assert rows_many == _rows(single)
     finally:
         conf.set("spark.sql.files.maxPartitionBytes", saved)
+
+
+def test_audit_log_ids_continue_across_runs(spark, sf0001):
+    from loamlens.plans import maintenance
+
+    target = _fresh() + "/accounts"
+    maintenance.write_farmer_updates(spark, sf0001, target)
+    first = sorted(r[0] for r in spark.read.parquet(f"{target}/audit_logs").select("log_id").collect())
+    assert first == list(range(1, len(first) + 1))
+    maintenance.write_farmer_updates(spark, sf0001, target)
+    both = sorted(r[0] for r in spark.read.parquet(f"{target}/audit_logs").select("log_id").collect())
+    assert both == list(range(1, 2 * len(first) + 1))
+
+
+def test_registrations_write_only_accepted_rows(spark, sf001):
+    from loamlens.plans import maintenance
+
+    target = _fresh() + "/registrations"
+    statuses = maintenance.register_farmers(spark, sf001, target=target)
+    ok = {r["farmer_id"]: r["farm_id"] for r in statuses.where("status = 'SUCCESS'").collect()}
+    farmers = spark.read.parquet(f"{target}/farmers")
+    farms = spark.read.parquet(f"{target}/farms")
+    assert sorted(r[0] for r in farmers.select("farmer_id").collect()) == sorted(ok)
+    assert {r["farmer_id"]: r["farm_id"] for r in farms.collect()} == ok
+
+
+def test_cascade_writes_tables_without_deleted_keys(spark, odd):
+    from loamlens.plans import maintenance
+
+    target = _fresh() + "/cascade"
+    keys = maintenance.cascade_delete(spark, odd, target=target)
+    t = Inputs(spark, odd)
+    for name, key in {"farmers": "farmer_id", "farms": "farm_id", "soil_tests": "test_id", "fertilizer_recommendations": "rec_id"}.items():
+        kept = spark.read.parquet(f"{target}/{name}")
+        gone = keys.where(F.col("table_name") == name).select(F.col("deleted_id").alias(key))
+        assert kept.join(gone, key, "left_semi").count() == 0
+        assert kept.count() + getattr(t, name).join(gone, key, "left_semi").count() == getattr(t, name).count()
