@@ -181,7 +181,9 @@ def test_import_records_defaults_and_rejects(spark):
     assert set(rows) == {1, 3}
     assert str(rows[1]["organic_carbon"]) == "0.50"
     assert rows[3]["phosphorus_val"] is None and rows[3]["test_date"] is None
-    assert [r["failed_columns"] for r in bad.collect()] == [["nitrogen_val"]]
+    rejected = bad.collect()
+    assert [r["failed_columns"] for r in rejected] == [["nitrogen_val"]]
+    assert json.loads(rejected[0]["record"])["nitrogen_val"] == "abc"
 
 
 def test_save_recommendations_appends_once(spark, sf001):
@@ -317,3 +319,16 @@ def test_cascade_writes_tables_without_deleted_keys(spark, odd):
         gone = keys.where(F.col("table_name") == name).select(F.col("deleted_id").alias(key))
         assert kept.join(gone, key, "left_semi").count() == 0
         assert kept.count() + getattr(t, name).join(gone, key, "left_semi").count() == getattr(t, name).count()
+
+
+def test_import_json_records(spark):
+    path = _fresh() + "/upload.json"
+    # Records made up for this test: one good, one with a bad date, one broken line.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"crop_id": 1, "crop_name": "Wheat", "season": "Rabi"}\n')
+        fh.write('{"crop_id": "x2", "crop_name": "Rice"}\n')
+        fh.write('{"crop_id": 3, "crop_name": \n')
+    good, bad = import_records(spark, path, "crops", "json")
+    assert [(r["crop_id"], r["crop_name"], r["season"]) for r in good.collect()] == [(1, "Wheat", "Rabi")]
+    reasons = sorted(tuple(r["failed_columns"]) for r in bad.collect())
+    assert reasons == [(), ("crop_id",)]
