@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("location", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("--out", help="folder to write the result to (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs")
+    parser.add_argument("--cluster", action="store_true", help="apply the large-cluster settings of loamlens.session")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
@@ -43,10 +44,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("unknown job or missing location")
     from pyspark.sql import SparkSession
 
-    from loamlens.session import RECOMMENDED_CONF
+    from loamlens.session import CLUSTER_CONF, RECOMMENDED_CONF
 
     builder = SparkSession.builder.appName(f"loamlens-{args.job}")
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in (CLUSTER_CONF if args.cluster else RECOMMENDED_CONF).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.location)
