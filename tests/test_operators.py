@@ -265,3 +265,17 @@ def test_untested_card_and_sufficiency(spark):
     got = {r["id"]: r for r in nutrient_sufficiency(fill_untested(df)).collect()}
     assert (got[1]["nitrogen_pct"], got[1]["phosphorus_pct"], got[1]["potassium_pct"]) == (50, 100, 54)
     assert got[2]["untested"] and str(got[2]["nitrogen"]) == "250.00" and got[2]["nitrogen_status"] == "Medium"
+
+
+def test_lookup_is_exact_and_takes_the_first_farm(spark):
+    from loamlens.operators.profiles import lookup_profiles
+
+    # Accounts made up for this test.
+    farmers = spark.createDataFrame([(1, "asha", "A", None, None, None, True), (2, "Ravi", "R", None, None, None, True)], schemas.FARMERS)
+    farms = spark.createDataFrame([(20, 1, 1, "110001", None), (10, 1, 1, "110002", None), (30, 2, 9, "110003", None)], schemas.FARMS)
+    districts = spark.createDataFrame([(1, 1, "D", None)], schemas.DISTRICTS)
+    states = spark.createDataFrame([(1, "S", "SS", None)], schemas.STATES)
+    tests = _tests(spark, [_t(5, 10, 2, 100), _t(6, 10, 3, 110)])
+    names = spark.createDataFrame([("asha",), ("Asha",), ("Ravi",), (None,)], "username string")
+    got = [tuple(r) for r in lookup_profiles(names, farmers, farms, districts, states, latest_tests(tests)).collect()]
+    assert got == [("asha", 1, 10, "D", "S", "110002", 6, dt.date(2024, 1, 3))]
