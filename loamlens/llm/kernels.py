@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -98,3 +100,9 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.
     starts = np.arange(total.sum()) + np.repeat(first - (np.cumsum(total) - total), total)
     ends = np.minimum(starts + width, np.repeat(first + counts, total))
     return span_hashes(words, starts, ends), starts
+
+
+def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
+    """A file that only the driver needs to reach, such as a tokenizer, for all tasks."""
+    with open(path, "rb") as file:
+        return spark.sparkContext.broadcast(file.read())
