@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Letters of other scripts, digits and signs that are used in place of Latin letters.
@@ -178,20 +178,19 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: doc_id, and score, the probability that the text is toxic."""
+def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
+    """The probability that a text is toxic."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
-        for batch in batches:
-            scores = [lexicon.probability(lexicon.density(t, automaton)) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores})
+        for texts in batches:
+            yield pd.Series([lexicon.probability(lexicon.density(t, automaton)) for t in texts], dtype=float)
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return rows.mapInPandas(run, f"doc_id {docs.schema[doc_id].dataType.simpleString()}, score double")
+    return score(text)
 
 
-def held_out(doc_id: str, folds: int, fold_number: int) -> F.Column:
+def held_out(doc_id: str, folds: int, fold_number: int) -> Column:
     """True for the documents that learning must not see."""
     return F.crc32(F.col(doc_id).cast("string")) % folds == fold_number
 
@@ -200,7 +199,7 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity of every stored document, learned on four fifths of the labels."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
     labels = spark.read.parquet(f"{location}/labels.parquet").where(~held_out("doc_id", 5, 0))
-    scores = score_toxicity(docs, learn_lexicon(docs, labels))
+    scores = docs.select("doc_id", toxicity("text", learn_lexicon(docs, labels)).alias("score"))
     return scores.select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
