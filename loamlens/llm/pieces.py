@@ -207,49 +207,55 @@ def _alternatives(lattice: Lattice, words: np.ndarray, gaps: np.ndarray, ends: n
     ]
 
 
+def _segment(vocabulary: Vocabulary, table: np.ndarray, data: np.ndarray, offsets: np.ndarray, n: int) -> tuple:
+    """Tokens of all texts one after the other, and per text their number, the score and
+    the alternatives."""
+    texts = len(offsets) - 1
+    alternatives: list[list] = [[] for _ in range(texts)]
+    rows = np.flatnonzero(np.diff(offsets))
+    if not len(rows):
+        return np.zeros(0, np.int32), np.zeros(texts), np.zeros(texts), alternatives
+    data = np.insert(data, offsets[rows], SPACE)
+    begins = offsets[rows] + np.arange(len(rows))
+    opens = data == SPACE
+    opens[1:] &= data[:-1] != SPACE
+    opens[begins] = True
+    starts = np.flatnonzero(opens)
+    sizes = np.diff(np.append(starts, len(data)))
+    # Solve each distinct word once, long words first.
+    _, some, word = np.unique(span_hashes(BYTE_VALUES[data], starts, starts + sizes), return_index=True, return_inverse=True)
+    order = np.argsort(-sizes[some], kind="stable")
+    some, word = some[order], np.argsort(order)[word]
+    own = data[ragged(starts[some], sizes[some])]
+    lattice = Lattice(vocabulary, table, own, np.concatenate([[0], np.cumsum(sizes[some])]))
+    pieces, per_word, scores, gaps = lattice.best()
+    per = per_word[word]
+    tokens = pieces[ragged((np.cumsum(per_word) - per_word)[word], per)]
+    row = rows[np.searchsorted(begins, starts, "right") - 1]
+    if n > 1:
+        cuts, known = np.searchsorted(row, np.arange(texts + 1)), {}
+        for i in rows:
+            part = slice(cuts[i], cuts[i + 1])
+            alternatives[i] = _alternatives(lattice, word[part], gaps[word[part]], np.cumsum(per[part]), per[part], n, known)
+    return tokens, np.bincount(row, per, texts), np.bincount(row, scores[word], texts), alternatives
+
+
 def _encode(shared, n: int):
+    change = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("tokens", pa.list_(pa.int32()))])
+    kind = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(change))]))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
         table = vocabulary.table()
         for batch in batches:
-            for low, high, data, offsets in text_chunks(batch.column(1), 4 << 20):
-                rows = np.flatnonzero(np.diff(offsets))
-                data = np.insert(data, offsets[rows], SPACE)
-                begins = offsets[rows] + np.arange(len(rows))
-                counts = score = np.zeros(high - low)
-                tokens, alternatives = np.zeros(0, np.int32), [[] for _ in range(high - low)]
-                if len(rows):
-                    opens = data == SPACE
-                    opens[1:] &= data[:-1] != SPACE
-                    opens[begins] = True
-                    starts = np.flatnonzero(opens)
-                    sizes = np.diff(np.append(starts, len(data)))
-                    hashes = span_hashes(BYTE_VALUES[data], starts, starts + sizes)
-                    _, some, word = np.unique(hashes, return_index=True, return_inverse=True)
-                    order = np.argsort(-sizes[some], kind="stable")
-                    some, rank = some[order], np.argsort(order)
-                    word = rank[word]
-                    own = data[ragged(starts[some], sizes[some])]
-                    lattice = Lattice(vocabulary, table, own, np.concatenate([[0], np.cumsum(sizes[some])]))
-                    pieces, per_word, scores, gaps = lattice.best()
-                    per = per_word[word]
-                    tokens = pieces[ragged((np.cumsum(per_word) - per_word)[word], per)]
-                    row = rows[np.searchsorted(begins, starts, "right") - 1]
-                    counts, score = np.bincount(row, per, high - low), np.bincount(row, scores[word], high - low)
-                    if n > 1:
-                        cuts, known = np.searchsorted(row, np.arange(high - low + 1)), {}
-                        for i in rows:
-                            part = slice(cuts[i], cuts[i + 1])
-                            w, c = word[part], per[part]
-                            alternatives[i] = _alternatives(lattice, w, gaps[w], np.cumsum(c), c, n, known)
+            for low, high, data, offsets in text_chunks(batch.column(1), 3 << 19):
+                tokens, counts, scores, alternatives = _segment(vocabulary, table, data, offsets, n)
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                change = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("tokens", pa.list_(pa.int32()))])
-                kind = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(change))]))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column(0).slice(low, high - low),
                         "tokens": pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)),
-                        "score": pa.array(score.astype(float)),
+                        "score": pa.array(scores.astype(float)),
                         "alternatives": pa.array(alternatives, kind),
                     }
                 )
