@@ -15,8 +15,10 @@ strings mostly share an anchor and form a run. Three rankings follow each other:
    occurrence drops out too, unless other runs share its anchor;
 3. the single strings of the runs that are left.
 
-Documents are dealt into blocks of bounded size. A block sends each distinct rank once, so
-a passage that many documents share stays small, and gets one byte back for it.
+Documents are dealt into blocks of bounded size by ranges of their id, packed and stored
+once. A block sends each distinct rank once, so a passage that many documents share stays
+small, and gets one byte back for it. After the first ranking only the stretches of text
+around undecided runs move on.
 
 NULL and texts below ``length`` bytes lose nothing. Texts with equal ids do not remove
 each other's passages.
@@ -24,7 +26,7 @@ each other's passages.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,24 +70,24 @@ class _Block:
     """The texts of a block and their runs that are still undecided."""
 
     def __init__(self, table: pa.Table, length: int):
-        table = table.combine_chunks()
-        self.ids = table["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        self.texts = table["text"].chunk(0) if len(table) else pa.array([], pa.binary())
-        self.length = length
-        parts = []
+        if "packed" in table.column_names:
+            table = pa.concat_tables([pa.ipc.open_stream(p.as_buffer()).read_all() for p in table["packed"]]).sort_by("doc_id")
+        self.ids, self.length = table["doc_id"].to_numpy(), length
+        self.texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.binary())
+        self.begins = table["begin"].to_numpy().astype(np.int64) if "begin" in table.column_names else np.zeros(len(table), np.int64)
         if "runs" in table.column_names:
             runs = [np.frombuffer(r.as_buffer(), np.int32).reshape(-1, 3).T for r in table["runs"]]
             self.sizes = np.array([r.shape[1] for r in runs], np.int64)
             self.runs = np.concatenate(runs, 1).astype(np.int64) if runs else np.zeros((3, 0), np.int64)
         else:
-            self.sizes = np.zeros(len(table), np.int64)
+            self.sizes, parts = np.zeros(len(table), np.int64), [np.zeros((3, 0), np.int64)]
             for low, high, data, offsets in text_chunks(self.texts):
                 runs = np.stack(_runs(data, offsets, length))
                 owner = np.searchsorted(offsets, runs[0], "right") - 1
                 self.sizes[low:high] = np.bincount(owner, minlength=high - low)
                 runs[::2] -= offsets[owner]
                 parts.append(runs)
-            self.runs = np.concatenate(parts, 1) if parts else np.zeros((3, 0), np.int64)
+            self.runs = np.concatenate(parts, 1)
         self.owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def _each_chunk(self, ranks: Callable) -> np.ndarray:
@@ -113,8 +115,8 @@ class _Block:
         return self._each_chunk(ranks)
 
     def questions(self, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct ranks of this block: rows of (rank, second rank, smallest id); for each
-        run or string its question; and whether this block itself holds an earlier one."""
+        """Distinct ranks of this block (and second ranks, if runs are ranked); for each run
+        or string its question; and whether this block itself holds an earlier one."""
         first = self.strings() if step == 3 else self.anchors()
         second = self.whole_runs() if step == 2 else np.zeros(0, np.uint64)
         ids = self.ids[self.owner if step < 3 else np.repeat(self.owner, self.runs[1])]
@@ -129,8 +131,6 @@ class _Block:
         rows = [first[order][begins]]
         if step == 2:
             rows.append(second[order][begins])
-        if step > 1:
-            rows.append(least.view(np.uint64))
         here = ids > least[question]
         if step == 1:  # an anchor in two texts of the block is repeated for both
             here = (np.bincount(question[here], minlength=len(begins)) > 0)[question]
@@ -140,28 +140,43 @@ class _Block:
 def _judge(key: tuple, table: pa.Table) -> pa.Table:
     """Compare the ranks that all blocks sent to one bucket; one byte for each."""
     parts = [np.frombuffer(r.as_buffer(), np.uint64).reshape(w.as_py(), -1) for r, w in zip(table["ranks"], table["width"])]
-    sizes = [p.shape[1] for p in parts]
-    ranks = np.concatenate(parts, 1)
-    ids = ranks[-1].view(np.int64) if len(ranks) > 1 else np.zeros(ranks.shape[1], np.int64)
-    first, second = ranks[0], ranks[1] if len(ranks) > 2 else np.zeros(ranks.shape[1], np.uint64)
-    order = np.lexsort((ids, second, first))
-    first, second, ids = first[order], second[order], ids[order]
+    sizes, ranks = [p.shape[1] for p in parts], np.concatenate(parts, 1)
+    first, second, block = ranks[0], ranks[-1], np.repeat(table["block"].to_numpy(), sizes)
+    order = np.lexsort((block, second, first) if len(ranks) > 1 else (block, first))
+    first, second, block = first[order], second[order], block[order]
     other = first[1:] != first[:-1]
     begins = np.flatnonzero(np.append(True, other | (second[1:] != second[:-1])))
     counts = np.diff(np.append(begins, len(order)))
     kinds = np.unique(np.concatenate([[0], np.cumsum(other)])[begins], return_counts=True)[1]
-    answer = np.where(ids > np.repeat(ids[begins], counts), EARLIER, 0) | np.where(np.repeat(counts, counts) > 1, ELSEWHERE, 0)
+    answer = np.where(block > np.repeat(block[begins], counts), EARLIER, 0) | np.where(np.repeat(counts, counts) > 1, ELSEWHERE, 0)
     answer |= np.where(np.repeat(np.repeat(kinds, kinds), counts) > 1, CONTESTED, 0)
     out = np.empty(len(order), np.uint8)
     out[order] = answer
-    cuts = np.cumsum(sizes)[:-1]
-    return pa.table(
-        {"block": table["block"], "bucket": table["bucket"], "answers": pa.array([a.tobytes() for a in np.split(out, cuts)], pa.binary())}
-    )
-
-
-def _ranked(blocks: DataFrame, step: int, length: int, buckets: int, schema: str) -> DataFrame:
-    """One ranking: blocks ask, buckets of ranks judge, blocks apply the answers."""
+    answers = pa.array([a.tobytes() for a in np.split(out, np.cumsum(sizes)[:-1])], pa.binary())
+    return pa.table({"block": table["block"], "bucket": table["bucket"], "answers": answers})
+
+
+def _stretches(block: _Block, keep: np.ndarray) -> list[tuple]:
+    """The parts of the texts around the runs to keep: id, begin, text and its runs."""
+    (at, n, anchor), owner = block.runs[:, keep], block.owner[keep]
+    if not len(at):
+        return []
+    end = at + n - 1 + block.length
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (at[1:] > end[:-1])))
+    last = np.append(first[1:], len(at)) - 1
+    out = []
+    for a, b in zip(first, last + 1):
+        runs = np.stack([at[a:b] - at[a], n[a:b], anchor[a:b] - at[a]], 1).astype(np.int32)
+        text = block.texts[int(owner[a])].as_buffer()[int(at[a]) : int(end[b - 1])]
+        out.append((int(block.ids[owner[a]]), int(block.begins[owner[a]] + at[a]), text.to_pybytes(), runs.tobytes(), None))
+    return out
+
+
+def _ranked(blocks: DataFrame, step: int, length: int, buckets: int) -> DataFrame:
+    """One ranking: blocks ask, buckets of ranks judge, blocks apply the answers.
+
+    Returns undecided stretches (with runs) and removed spans (without).
+    """
 
     def dealt(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bucket = (mix(rows[0]) % np.uint64(buckets)).astype(np.int64)
@@ -185,52 +200,74 @@ def _ranked(blocks: DataFrame, step: int, length: int, buckets: int, schema: str
         block = _Block(table, length)
         rows, question, here = block.questions(step)
         order, _ = dealt(rows)
-        got = b"".join(answers.sort_by("bucket")["answers"].to_pylist())
         answer = np.empty(len(order), np.uint8)
-        answer[order] = np.frombuffer(got, np.uint8)
+        answer[order] = np.frombuffer(b"".join(answers.sort_by("bucket")["answers"].to_pylist()), np.uint8)
         answer = answer[question]
         at, n, _ = block.runs
         owner = block.owner
         if step == 3:
             at, owner, n = ragged(at, n), np.repeat(owner, n), np.ones(len(answer), np.int64)
         gone = np.zeros(len(answer), bool) if step == 1 else here | ((answer & EARLIER) > 0)
-        keep = here | ((answer & ELSEWHERE) > 0) if step == 1 else ~gone & ((answer & CONTESTED) > 0) & (step == 2)
-        spans = _per_text(np.stack([at, at + n - 1 + length]), owner, gone, len(table))
-        runs = _per_text(block.runs, block.owner, keep, len(table)) if step < 3 else [b""] * len(table)
-        if "spans" in table.column_names:
-            spans = [a.as_py() + b for a, b in zip(table["spans"], spans)]
-        some = pa.array([bool(a or b) for a, b in zip(spans, runs)], pa.bool_())
-        columns = {"block": table["block"], "doc_id": table["doc_id"], "text": table["text"]}
-        columns |= {"runs": pa.array(runs, pa.binary()), "spans": pa.array(spans, pa.binary())}
-        return pa.table(columns).filter(some)
+        out = []
+        if step < 3:
+            out = _stretches(block, here | ((answer & ELSEWHERE) > 0) if step == 1 else ~gone & ((answer & CONTESTED) > 0))
+        owner, spans = owner[gone], np.stack([at, at + n - 1 + length], 1)[gone] + block.begins[owner[gone], None]
+        cuts = np.searchsorted(owner, np.arange(len(block.ids) + 1))
+        for i in np.unique(owner):
+            out.append((int(block.ids[i]), 0, b"", None, spans[cuts[i] : cuts[i + 1]].astype(np.int32).tobytes()))
+        kinds = {"doc_id": pa.int64(), "begin": pa.int32(), "text": pa.binary(), "runs": pa.binary(), "spans": pa.binary()}
+        columns = {name: pa.array([row[i] for row in out], kind) for i, (name, kind) in enumerate(kinds.items())}
+        return pa.table({"block": pa.array(np.full(len(out), key[0].as_py()), pa.int32()), **columns})
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block int, bucket int, width int, ranks binary")
     judged = asked.groupBy("bucket").applyInArrow(_judge, "block int, bucket int, answers binary")
-    return blocks.groupBy("block").cogroup(judged.groupBy("block")).applyInArrow(apply, schema)
-
-
-def _per_text(rows: np.ndarray, owner: np.ndarray, chosen: np.ndarray, texts: int) -> list[bytes]:
-    """The chosen columns of ``rows`` as one binary value per text."""
-    rows, cuts = rows[:, chosen].astype(np.int32), np.searchsorted(owner[chosen], np.arange(texts + 1))
-    return [rows[:, a:b].T.tobytes() for a, b in zip(cuts, cuts[1:])]
+    return (
+        blocks.groupBy("block")
+        .cogroup(judged.groupBy("block"))
+        .applyInArrow(apply, "block int, doc_id bigint, begin int, text binary, runs binary, spans binary")
+    )
 
 
-def _cut(table_batches):
+def _cut(key: tuple, packed: pa.Table, found: pa.Table) -> pa.Table:
     """Merge the spans of each text and drop the bytes under them."""
-    for batch in table_batches:
-        texts, removed = [], []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            starts, ends = np.frombuffer(spans.as_buffer(), np.int32).reshape(-1, 2).T
-            n = len(data) + 1
-            covered = np.cumsum(np.bincount(starts, minlength=n) - np.bincount(ends, minlength=n)) > 0
-            edges = np.flatnonzero(np.diff(np.append(False, covered)))
-            texts.append(data[~covered[:-1]].tobytes())
-            removed.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2)])
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        yield pa.RecordBatch.from_pydict(
-            {"doc_id": batch["doc_id"], "text": pa.array(texts, pa.binary()), "removed": pa.array(removed, kind)}
-        )
+    spans: dict[int, list[bytes]] = {}
+    for doc_id, part in zip(found["doc_id"].to_pylist(), found["spans"].to_pylist()):
+        spans.setdefault(doc_id, []).append(part)
+    ids, texts, removed = [], [], []
+    for part in packed["packed"]:
+        table = pa.ipc.open_stream(part.as_buffer()).read_all()
+        for doc_id, text in zip(table["doc_id"].to_pylist(), table["text"]):
+            if doc_id in spans:
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                starts, ends = np.frombuffer(b"".join(spans[doc_id]), np.int32).reshape(-1, 2).T
+                n = len(data) + 1
+                covered = np.cumsum(np.bincount(starts, minlength=n)[:n] - np.bincount(ends, minlength=n)[:n]) > 0
+                edges = np.flatnonzero(np.diff(np.append(False, covered)))
+                ids.append(doc_id)
+                texts.append(data[~covered[:-1]].tobytes())
+                removed.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    return pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.binary()), "removed": pa.array(removed, kind)})
+
+
+def _pack(bounds):
+    """Deal the texts of each batch to their blocks, compressed."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for batch in batches:
+            ids = batch.column(0).fill_null(np.iinfo(np.int64).max)
+            batch = pa.RecordBatch.from_pydict({"doc_id": ids, "text": batch.column(1)})
+            block = np.searchsorted(bounds.value, ids.to_numpy())
+            used, packed = np.unique(block), []
+            for b in used:
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
+                    stream.write_batch(batch.take(pa.array(np.flatnonzero(block == b))))
+                packed.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_pydict({"block": pa.array(used, pa.int32()), "packed": pa.array(packed, pa.binary())})
+
+    return run
 
 
 def remove_repeated_passages(
@@ -240,22 +277,32 @@ def remove_repeated_passages(
 
     Returns the documents that lose something: doc_id, text (the bytes that are left,
     which may begin or end inside a character) and removed (start and end of each removed
-    stretch, in bytes of the original). All other documents keep their whole text.
+    stretch, in bytes of the original). All other documents keep their whole text. Ids are
+    whole numbers; NULL ids come last.
     """
     spark = docs.sparkSession
     folder = fresh_dir(spark, "passages")
-    rows = docs.select(
-        F.col(doc_id).cast("long").alias("doc_id"), F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("text")
-    ).where(F.octet_length("text") >= length)
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.encode(text, "utf-8").alias("text"))
+    rows = rows.where(F.octet_length("text") >= length)
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     blocks = int(total // BLOCK_BYTES) + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    ids, shares = docs.select(F.col(doc_id).cast("long").alias("id")), [i / blocks for i in range(1, blocks)]
+    bounds = ids.approxQuantile("id", shares, 0.1 / blocks) if shares else []
+    bounds = spark.sparkContext.broadcast(np.unique(np.array(bounds, np.int64)))
+
+    # Bucketed by block, the texts need no further shuffle in any of the steps.
+    table = f"passages_{folder[-32:]}"
+    packed = rows.mapInArrow(_pack(bounds), "block int, packed binary").repartition(blocks, "block")
+    packed.write.bucketBy(blocks, "block").option("path", f"{folder}/texts").option("compression", "none").saveAsTable(table)
+    texts = state = spark.table(table)
     for step in (1, 2, 3):
-        schema = "block int, doc_id bigint, text binary, runs binary, spans binary"
-        _ranked(rows, step, length, blocks, schema).write.parquet(f"{folder}/{step}")
-        rows = spark.read.parquet(f"{folder}/{step}")
-    return rows.select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id bigint, text binary, removed array<struct<start:int,end:int>>"
+        _ranked(state, step, length, blocks).write.parquet(f"{folder}/{step}")
+        state = spark.read.parquet(f"{folder}/{step}").where("runs is not null").drop("spans")
+    spans = spark.read.parquet(f"{folder}/2", f"{folder}/3").where("spans is not null").select("block", "doc_id", "spans")
+    return (
+        texts.groupBy("block")
+        .cogroup(spans.groupBy("block"))
+        .applyInArrow(_cut, "doc_id bigint, text binary, removed array<struct<start:int,end:int>>")
     )
 
 
