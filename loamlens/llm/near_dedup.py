@@ -220,23 +220,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         pairs = pairs.join(samples.toDF("a", "sa"), "a").join(samples.toDF("b", "sb"), "b")
         return stored(pairs.mapInPandas(_alike(threshold - 0.3), f"a {kind}, b {kind}"), name)
 
+    by_leader, by_neighbour = promising(leaders, "leader-pairs"), promising(neighbours, "neighbour-pairs")
+    # The only shuffle of texts: those of all promising pairs. The merge hint keeps its plan
+    # the same at every size.
+    ids = by_leader.union(by_neighbour).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    bodies = docs.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    bodies = stored(bodies.select("doc_id", F.encode("text", "utf-8").alias("text")), "promising-texts")
+
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        bodies = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumn("text", F.encode("text", "utf-8"))
-        bodies = stored(bodies, f"{name}-texts")
-        both = pairs.join(bodies.toDF("a", "ta"), "a").join(bodies.toDF("b", "tb"), "b").select("a", "b", "ta", "tb")
-        return stored(both.mapInPandas(_similar(rarity, threshold), f"a {kind}, b {kind}"), name)
+        both = pairs.join(bodies.toDF("a", "ta").hint("merge"), "a").join(bodies.toDF("b", "tb").hint("merge"), "b")
+        similar = both.select("a", "b", "ta", "tb").mapInPandas(_similar(rarity, threshold), f"a {kind}, b {kind}")
+        return stored(similar, name)
 
-    links = verified(promising(leaders, "leader-pairs"), "leader-links")
+    links = verified(by_leader, "leader-links")
     groups = components(links)
     apart = (
-        neighbours.distinct()
-        .join(groups.toDF("a", "a_group"), "a", "left")
+        by_neighbour.join(groups.toDF("a", "a_group"), "a", "left")
         .join(groups.toDF("b", "b_group"), "b", "left")
         .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
         .select("a", "b")
     )
-    groups = components(links.union(verified(promising(apart, "neighbour-pairs"), "neighbour-links")))
+    groups = components(links.union(verified(apart, "neighbour-links")))
 
     same = sketches.select("doc_id", "words_a", "words_b").join(first, ["words_a", "words_b"]).select("doc_id", "id")
     found = same.join(groups, F.col("id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "id").alias("group_id"))
