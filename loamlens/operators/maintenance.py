@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loamlens import params
 from loamlens.functions import is_digits, is_null_or_blank
 from loamlens.session import work_dir
 
@@ -86,8 +87,8 @@ def signup_failures(batch: DataFrame) -> Column:
 # Message of each failing sign-up field.
 SIGNUP_MESSAGES = {
     "full_name": "Full name is required",
-    "phone": "Phone must be 10 digits",
-    "postal_code": "Postal code must be 6 digits",
+    "phone": "Give a phone number of 10 digits",
+    "postal_code": "Give a postal code of 6 digits",
     "username": "Username must be 3 to 50 characters",
 }
 
@@ -152,7 +153,7 @@ def register_farmers(
         F.lit(None).cast("timestamp_ntz").alias("last_login"), F.lit(True).alias("is_active"),
     )
     new_farms = ok.select(
-        "farm_id", "farmer_id", "district_id", "postal_code", F.lit(None).cast("decimal(10,2)").alias("area_hectares")
+        "farm_id", "farmer_id", "district_id", "postal_code", F.lit(params.DEFAULT_AREA_HECTARES).cast("decimal(10,2)").alias("area_hectares")
     )
     return statuses.select("seq", "status", "farmer_id", "farm_id"), new_farmers, new_farms
 

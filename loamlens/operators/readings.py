@@ -46,8 +46,8 @@ def gap_doses(tests: DataFrame, target: Decimal | None = Decimal("280"), factor:
     2 places; NULL when nitrogen, target or factor is NULL (0 still wins over a
     NULL factor once nitrogen reaches the target)."""
     n = F.col("nitrogen_val")
-    t = F.lit(target).cast("decimal(12,2)") if target is not None else F.lit(None).cast("decimal(12,2)")
-    f = F.lit(factor).cast("decimal(12,4)") if factor is not None else F.lit(None).cast("decimal(12,4)")
+    t = F.lit(target) if target is not None else F.lit(None).cast("decimal(12,2)")
+    f = F.lit(factor) if factor is not None else F.lit(None).cast("decimal(12,4)")
     gap = (
         F.when(n.isNull() | t.isNull(), F.lit(None))
         .when(n >= t, F.lit(0))

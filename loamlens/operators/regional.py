@@ -45,13 +45,6 @@ _READINGS = (
 )
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Cache a small frame (bounded by districts or states) that several
-    branches of one job read, so the soil tests behind it are read and
-    shuffled once. Lost cached blocks are recomputed from lineage."""
-    return df.cache()
-
-
 def farm_test_sums(valid: DataFrame) -> DataFrame:
     """Per farm_id: number of valid tests, exact sums of hundredths of each
     reading, and the number of tests with organic carbon."""
@@ -483,15 +476,13 @@ def approx_reach_counts(
     the union of the state sketches, so the tests are aggregated once.
     """
     t = located_tests(states, districts, farms, valid, farm_columns=("farmer_id",))
-    per_state = shared(
-        t.groupBy("state_name").agg(
-            F.count(F.lit(1)).alias("tests"),
-            F.hll_sketch_agg("farm_id", lg_k).alias("_farms"),
-            F.hll_sketch_agg("farmer_id", lg_k).alias("_farmers"),
-        )
+    per_state = t.groupBy("state_name").agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.hll_sketch_agg("farm_id", lg_k).alias("_farms"),
+        F.hll_sketch_agg("farmer_id", lg_k).alias("_farmers"),
     )
     overall = per_state.agg(
-        F.sum("tests").alias("tests"),
+        F.coalesce(F.sum("tests"), F.lit(0)).alias("tests"),
         F.hll_union_agg("_farms", True).alias("_farms"),
         F.hll_union_agg("_farmers", True).alias("_farmers"),
     ).select(F.lit(None).cast("string").alias("state_name"), "tests", "_farms", "_farmers")

@@ -1,20 +1,13 @@
 """The curated soil-test store.
 
-One Parquet table holds the newest version of every test seen so far together
-with the names of the rules it fails; the curated tests are the rows that
-fail none, the quarantine the others. The table is partitioned into buckets
-of test_id. Applying a batch rewrites only the buckets the batch touches
-(dynamic partition overwrite), after cutting the lineage with a reliable
-checkpoint so no file is read while it is replaced.
-
-A bucket is the hash partition Spark assigns to a test_id when it shuffles by
-test_id into ``buckets`` partitions. The newest-version window shuffles by
-test_id itself, and its partial group limit collapses repeated copies on the
-map side, so even a test sent very many times never gathers in one task; its
-output is then already split by bucket and is written without another
-shuffle, one file per bucket. Applied batch ids are
-logged, so a retried batch is applied once; applying one twice would also
-give the same table, since the merge keeps the newest version per test.
+Every batch of raw tests is reduced to its newest version per test, judged by the
+rules, and added as a folder of its own; nothing that is stored is ever rewritten, so a
+stop at any step loses nothing and tests that a batch does not mention stay as they are.
+Readers see the newest version of each test over all batches. A store of one batch, such
+as a full load, needs no comparison; ``compact`` makes one from any store.
+
+Applied batches are logged. A batch that stopped before its log entry is written again
+into its own folder.
 """
 
 from __future__ import annotations
@@ -22,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamlens.operators.curation import failed_rules, flag_known_farms, latest_versions
+from loamlens.operators.curation import failed_rules, latest_versions
 from loamlens.schemas import SOIL_TESTS
-from loamlens.session import work_dir
 
 TEST_COLUMNS = [f.name for f in SOIL_TESTS.fields]
 
@@ -43,110 +35,61 @@ def fixed_buckets(spark: SparkSession, path: str, wanted: int | None = None) ->
 
 
 class TestStore:
-    """Curated soil tests stored under ``root`` (a folder on shared storage).
+    """Curated soil tests stored under ``root`` (a folder on shared storage)."""
 
-    ``buckets`` is fixed when the store is created (by default the session's
-    shuffle partitions, so it grows with the cluster's sizing) and recorded in
-    the store; it is also the partition count of every merge's shuffle.
-    """
+    __test__ = False  # not a test case, whatever its name
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.buckets = fixed_buckets(spark, f"{self.root}/meta", buckets)
         self.table_path = f"{self.root}/tests"
-        self.log_path = f"{self.root}/applied_batches"
+        self.log = BatchLog(spark, f"{self.root}/applied_batches")
 
-    def _bucket(self) -> F.Column:
-        # Spark's hash partitioning of test_id into `buckets` partitions.
-        return F.pmod(F.hash(F.col("test_id").cast("bigint")), F.lit(self.buckets)).cast("int")
-
-    def _exists(self, path: str) -> bool:
-        try:
-            self.spark.read.parquet(path).schema
-            return True
-        except Exception as err:  # a missing folder surfaces as an analysis error
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
-
-    def stored(self) -> DataFrame | None:
-        """Every stored test version with ``failed`` and ``bucket``, or None when empty."""
-        if not self._exists(self.table_path):
-            return None
-        return self.spark.read.parquet(self.table_path)
+    def stored(self) -> DataFrame:
+        """The newest version of every stored test, with the rules it fails."""
+        batches = self.log.ids()
+        if not batches:
+            return self.spark.createDataFrame([], SOIL_TESTS).withColumn("failed", F.array().cast("array<string>"))
+        rows = self.spark.read.parquet(*[f"{self.table_path}/{b}" for b in batches])
+        return rows if len(batches) == 1 else latest_versions(rows)
 
     def curated(self) -> DataFrame:
         """Accepted tests: the newest version of each test, passing every rule."""
-        s = self.stored()
-        if s is None:
-            return self.spark.createDataFrame([], SOIL_TESTS)
-        return s.where(F.size("failed") == 0).select(*TEST_COLUMNS)
+        return self.stored().where(F.size("failed") == 0).select(*TEST_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """Rejected tests with the names of their failed rules."""
-        s = self.stored()
-        if s is None:
-            return self.spark.createDataFrame([], SOIL_TESTS).withColumn("failed", F.array().cast("array<string>"))
-        return s.where(F.size("failed") > 0).select(*TEST_COLUMNS, "failed")
-
-    def applied(self, batch_id: str) -> bool:
-        return BatchLog(self.spark, self.log_path).has(batch_id)
+        return self.stored().where(F.size("failed") > 0).select(*TEST_COLUMNS, "failed")
 
     def changes(self, batch: DataFrame, farms: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """(before, after): the accepted versions of the tests ``batch`` mentions,
         as stored now and as they would be stored after applying ``batch``."""
+        low, high = batch.agg(F.min("test_id"), F.max("test_id")).first()
         ids = batch.select("test_id").distinct()
-        rows = batch.select(*TEST_COLUMNS).withColumn("bucket", self._bucket())
-        current = self.stored()
-        if current is None:
-            before = self.spark.createDataFrame([], SOIL_TESTS)
-        else:
-            touched = rows.select("bucket").distinct()
-            old = current.join(F.broadcast(touched), "bucket", "left_semi").join(ids, "test_id", "left_semi")
-            before = old.where(F.size("failed") == 0).select(*TEST_COLUMNS)
-            rows = old.select(*TEST_COLUMNS, "bucket").unionByName(rows)
-        after = failed_rules(latest_versions(rows), farms).where(F.size("failed") == 0).select(*TEST_COLUMNS)
-        return before, after
+        # The bounds reach the Parquet scan and skip files of other tests.
+        old = self.stored().where(F.col("test_id").between(low, high)).join(ids, "test_id", "left_semi")
+        new = failed_rules(latest_versions(batch.select(*TEST_COLUMNS)), farms)
+        after = latest_versions(old.unionByName(new)).where(F.size("failed") == 0).select(*TEST_COLUMNS)
+        return old.where(F.size("failed") == 0).select(*TEST_COLUMNS), after
 
     def apply(self, batch: DataFrame, farms: DataFrame | None, batch_id: str) -> bool:
-        """Merge raw test rows into the store. Returns False when ``batch_id`` was
+        """Add raw test rows to the store. Returns False when ``batch_id`` was
         already applied. ``farms`` adds the unknown-farm rule; None checks
         readings only."""
-        if self.applied(batch_id):
+        if self.log.has(batch_id):
             return False
-        rows = batch.select(*TEST_COLUMNS).withColumn("bucket", self._bucket())
-        current = self.stored()
-        if current is not None:
-            touched = rows.select("bucket").distinct()
-            old = current.join(F.broadcast(touched), "bucket", "left_semi").select(*TEST_COLUMNS, "bucket")
-            rows = old.unionByName(rows)
-        flag = None
-        if farms is not None:
-            flag = "_farm_known"
-            rows = flag_known_farms(rows, farms, flag)
-        conf = self.spark.conf
-        aligned = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) in (None, "")
-        saved = conf.get("spark.sql.shuffle.partitions")
-        conf.set("spark.sql.shuffle.partitions", str(self.buckets))
-        try:
-            merged = failed_rules(latest_versions(rows), known_flag=flag)
-            if not aligned:
-                merged = merged.repartition(self.buckets, "bucket")
-            # Materialize in the shared checkpoint folder before replacing buckets it was read from.
-            work_dir(self.spark)
-            merged = merged.checkpoint(eager=True)
-        finally:
-            conf.set("spark.sql.shuffle.partitions", saved)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.table_path)
-        )
-        BatchLog(self.spark, self.log_path).add(batch_id)
+        judged = failed_rules(latest_versions(batch.select(*TEST_COLUMNS)), farms)
+        judged.write.mode("overwrite").parquet(f"{self.table_path}/{batch_id}")
+        self.log.add(batch_id)
         return True
 
+    def compact(self, root: str) -> TestStore:
+        """A new store under ``root`` with the same tests in one batch."""
+        other = TestStore(self.spark, root)
+        self.stored().write.mode("overwrite").parquet(f"{other.table_path}/compacted")
+        other.log.add("compacted")
+        return other
+
 
 class BatchLog:
     """Ids of the batches a step has completed, kept as a small Parquet table."""
@@ -163,9 +106,13 @@ class BatchLog:
                 return None
             raise
 
-    def has(self, batch_id: str) -> bool:
+    def ids(self) -> list[str]:
+        """All logged batch ids."""
         log = self._read()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return [] if log is None else sorted({r["batch_id"] for r in log.collect()})
+
+    def has(self, batch_id: str) -> bool:
+        return batch_id in self.ids()
 
     def add(self, batch_id: str, seq: int = 0) -> None:
         self.spark.createDataFrame([(batch_id, int(seq))], "batch_id string, seq bigint").write.mode("append").parquet(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlens.operators import regional as R
+from loamlens.session import work_dir
 from loamlens.plans._inputs import Inputs
 
 DEFAULT_AS_OF = _dt.date(2026, 12, 31)
@@ -29,7 +30,8 @@ def dashboard_report(
     district, so gathering them into one row is bounded by the geography.
     """
     # One district roll-up (a row per district) feeds the three tables.
-    rollup = R.shared(R.district_rollup(districts, farms, valid))
+    work_dir(states.sparkSession)
+    rollup = R.district_rollup(districts, farms, valid).checkpoint()
     metrics = R.key_metrics_from(rollup).select(F.struct("*").alias("key_metrics"))
     per_state = R.state_distribution_from(states, rollup)
     per_district = R.district_summary_from(states, rollup)

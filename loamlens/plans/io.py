@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,9 +107,9 @@ def export_district_summary_csv(
 
 def ingest_soil_tests(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Load all raw soil tests into a curated store (a new run folder when no
-    ``target``) and return the curated tests."""
+    ``target``) and return the curated tests. Each run adds what has arrived since."""
     t = Inputs(spark, location)
     store = TestStore(spark, target or fresh_dir(spark, "soil-store"))
-    store.apply(t.soil_tests, t.farms, batch_id="full-load")
+    store.apply(t.soil_tests, t.farms, batch_id=f"load-{uuid.uuid4().hex}")
     return store.curated()
 

@@ -23,7 +23,10 @@ def insert_missing(spark: SparkSession, location: str, target: str | None = None
     appended to ``target`` (a new run folder when not given) and read back."""
     t = Inputs(spark, location)
     folder = output_folder(spark, target, "inserted-signups")
-    added = M.insert_missing(t.farmers, t.signups, "username", "seq").select("seq", "username", "full_name", "phone")
+    known, before = t.farmers.select("username"), read_if_exists(spark, folder)
+    if before is not None:
+        known = known.union(before.select("username"))
+    added = M.insert_missing(known, t.signups, "username", "seq").select("seq", "username", "full_name", "phone")
     added.write.mode("append").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -34,9 +37,13 @@ def assign_ids(spark: SparkSession, location: str) -> DataFrame:
     return M.assign_ids(t.signups, t.farmers, "farmer_id", "seq").select("seq", "new_id")
 
 
-def validate_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Field checks of every sign-up (the operator also attaches a field-to-message map)."""
-    return M.validate_signups(Inputs(spark, location).signups).select("seq", "valid", "failed")
+def validate_requests(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Field checks of every sign-up. Failing rows are written to ``target`` (a new run
+    folder when not given) with a message for each failing field."""
+    checked = M.validate_signups(Inputs(spark, location).signups)
+    folder = output_folder(spark, target, "invalid-signups")
+    checked.where(~F.col("valid")).select("seq", "errors").write.mode("overwrite").parquet(folder)
+    return checked.select("seq", "valid", "failed")
 
 
 def register_farmers(
@@ -44,12 +51,18 @@ def register_farmers(
 ) -> DataFrame:
     """Status and new ids of every sign-up. The accepted farmers and their farms
     are appended under ``<target>/farmers`` and ``<target>/farms`` (a new run
-    folder when not given); rejected rows write nothing."""
+    folder when not given); rejected rows write nothing. Rows already there count
+    as registered, so a second run adds nothing."""
     t = Inputs(spark, location)
     folder = output_folder(spark, target, "registrations")
-    statuses, new_farmers, new_farms = M.register_farmers(t.signups, t.farmers, t.farms, t.districts, as_of)
+    farmers, farms = t.farmers, t.farms
+    if (before := read_if_exists(spark, f"{folder}/farmers")) is not None:
+        farmers = farmers.unionByName(before)
+    if (before := read_if_exists(spark, f"{folder}/farms")) is not None:
+        farms = farms.unionByName(before)
+    statuses, new_farmers, new_farms = M.register_farmers(t.signups, farmers, farms, t.districts, as_of)
     work_dir(spark)
-    statuses = statuses.checkpoint(eager=True)
+    statuses, new_farmers, new_farms = statuses.checkpoint(), new_farmers.checkpoint(), new_farms.checkpoint()
     new_farmers.write.mode("append").parquet(f"{folder}/farmers")
     new_farms.write.mode("append").parquet(f"{folder}/farms")
     return statuses
@@ -57,7 +70,7 @@ def register_farmers(
 
 def write_farmer_updates(spark: SparkSession, location: str, target: str | None = None) -> str:
     """Write the updated farmer table to ``<target>/farmers`` and append one audit
-    row per applied update, with new log ids, to ``<target>/audit_logs``.
+    row per update not logged before, with new log ids, to ``<target>/audit_logs``.
     Returns the folder."""
     t = Inputs(spark, location)
     folder = output_folder(spark, target, "farmer-updates")
@@ -66,7 +79,8 @@ def write_farmer_updates(spark: SparkSession, location: str, target: str | None
     log_path = f"{folder}/audit_logs"
     existing = read_if_exists(spark, log_path)
     if existing is None:
-        existing = spark.createDataFrame([], "log_id bigint")
+        existing = spark.createDataFrame([], "log_id bigint, update_id bigint")
+    audit = audit.join(existing.select("update_id"), "update_id", "left_anti")
     rows = M.consecutive_ids(audit, ["changed_on", "update_id"], "log_id", M.max_id(existing, "log_id"))
     updated.write.mode("overwrite").parquet(f"{folder}/farmers")
     rows.write.mode("append").parquet(log_path)

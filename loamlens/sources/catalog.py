@@ -40,7 +40,9 @@ def load_reference_tables(
             counts = [(name, "skipped", _existing_rows(spark, target, name) or 0) for name in REFERENCE_TABLES]
             return spark.createDataFrame(counts, "table_name string, action string, row_count bigint")
     action = "loaded" if mode == "if_empty" else "replaced"
-    for name in REFERENCE_TABLES:
+    # Districts decide whether a target counts as empty, so they come last: a load that
+    # stopped midway is completed by the next run.
+    for name in sorted(REFERENCE_TABLES, key=lambda name: name == "districts"):
         tables[name].write.mode("overwrite").parquet(_table_path(target, name))
     parts = [
         spark.read.parquet(_table_path(target, name)).agg(F.count(F.lit(1)).alias("row_count")).select(

@@ -83,7 +83,7 @@ def _same(a, b, tol: float) -> bool:
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-        return str(a)[:19] == str(b)[:19] and (str(a) == str(b) or str(a)[:10] == str(b)[:10])
+        return str(a) == str(b)
     return a == b
 
 

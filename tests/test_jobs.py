@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loamlens.operators.curation import failed_rules, latest_versions
 from loamlens.operators.profiles import latest_tests
 from loamlens.operators.store import TestStore
-from loamlens.plans import geo, io, listing, planning, profiles, regional
+from loamlens.plans import geo, io, listing, maintenance, planning, profiles, regional
 from loamlens.plans._inputs import Inputs
 from loamlens.sources.geojson import import_geojson
 from loamlens.sources.records import import_records
@@ -285,20 +285,20 @@ def test_parallel_read_equals_single_read(spark, sf001):
 
 
 def test_audit_log_ids_continue_across_runs(spark, sf0001):
-    from loamlens.plans import maintenance
-
-    target = _fresh() + "/accounts"
-    maintenance.write_farmer_updates(spark, sf0001, target)
-    first = sorted(r[0] for r in spark.read.parquet(f"{target}/audit_logs").select("log_id").collect())
-    assert first == list(range(1, len(first) + 1))
+    """Updates logged before are skipped; new ones continue the log ids."""
+    target, part = _fresh(), _fresh()
+    updates = spark.read.parquet(f"{sf0001}/farmer_updates.parquet")
+    spark.read.parquet(f"{sf0001}/farmers.parquet").write.parquet(f"{part}/farmers.parquet")
+    updates.where("update_id % 2 = 0").write.parquet(f"{part}/farmer_updates.parquet")
+    maintenance.write_farmer_updates(spark, part, target)
+    first = spark.read.parquet(f"{target}/audit_logs").count()
     maintenance.write_farmer_updates(spark, sf0001, target)
-    both = sorted(r[0] for r in spark.read.parquet(f"{target}/audit_logs").select("log_id").collect())
-    assert both == list(range(1, 2 * len(first) + 1))
+    log = spark.read.parquet(f"{target}/audit_logs")
+    assert 0 < first < log.count() == log.select("update_id").distinct().count()
+    assert sorted(r.log_id for r in log.collect()) == list(range(1, log.count() + 1))
 
 
 def test_registrations_write_only_accepted_rows(spark, sf001):
-    from loamlens.plans import maintenance
-
     target = _fresh() + "/registrations"
     statuses = maintenance.register_farmers(spark, sf001, target=target)
     ok = {r["farmer_id"]: r["farm_id"] for r in statuses.where("status = 'SUCCESS'").collect()}
@@ -309,8 +309,6 @@ def test_registrations_write_only_accepted_rows(spark, sf001):
 
 
 def test_cascade_writes_tables_without_deleted_keys(spark, odd):
-    from loamlens.plans import maintenance
-
     target = _fresh() + "/cascade"
     keys = maintenance.cascade_delete(spark, odd, target=target)
     t = Inputs(spark, odd)
