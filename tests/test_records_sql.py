@@ -61,7 +61,7 @@ def test_import_records_keeps_every_row(spark, sf001, tmp_path, duck):
     from loamlens.sources.records import import_records
 
     path = str(tmp_path / "upload")
-    Inputs(spark, sf001).soil_tests.drop("organic_carbon").write.option("header", "true").csv(path)
+    Inputs(spark, sf001).soil_tests.drop("organic_carbon").write.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
     good, bad = import_records(spark, path, "soil_tests", "csv")
     assert bad.count() == 0
     assert_matches_sql(good, duck, S.IMPORT_RECORDS_SQL)
