@@ -353,14 +353,27 @@ def regional_tests(states: DataFrame, districts: DataFrame, farms: DataFrame, va
     return tested.select(cols).unionByName(untested.select(cols)).unionByName(farmless.select(cols))
 
 
-def located_tests(
-    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, farm_columns: tuple[str, ...] = ()
+def sums_by_farm(valid: DataFrame, *periods: Column, readings: int = len(_READINGS)) -> DataFrame:
+    """Per farm and period: tests, oc_count and exact sums of the first ``readings`` readings.
+
+    A farm's tests collapse before they meet the farm table, so a farm with a large
+    share of all tests sends a few rows through the join.
+    """
+    return valid.groupBy("farm_id", *periods).agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.count("organic_carbon").alias("oc_count"),
+        *[F.sum(hundredths(c)).alias(s) for c, s in _READINGS[:readings]],
+    )
+
+
+def located(
+    states: DataFrame, districts: DataFrame, farms: DataFrame, per_farm: DataFrame, farm_columns: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Valid tests whose farm exists and whose district has a state, carrying
+    """Per-farm rows whose farm exists and whose district has a state, carrying
     district_id, district_name, state_id, state_name and any extra farm columns."""
     geo = state_geography(states, districts)
     farm_geo = farms.select("farm_id", "district_id", *farm_columns).join(geo, "district_id")
-    return valid.join(farm_geo, "farm_id")
+    return per_farm.join(farm_geo, "farm_id")
 
 
 def monthly_npk_trends(
@@ -368,14 +381,13 @@ def monthly_npk_trends(
 ) -> DataFrame:
     """Twelve rows, month 1 to 12 of ``year``: number of located valid tests and
     their unrounded mean N, P, K (NULL for an empty month)."""
-    t = located_tests(states, districts, farms, valid)
-    t = t.where(F.year("test_date") == F.lit(year))
+    per_farm = sums_by_farm(
+        valid.where(F.year("test_date") == F.lit(year)), F.month("test_date").alias("month"), readings=3
+    )
+    t = located(states, districts, farms, per_farm)
     if state is not None and state != "":
         t = t.where(F.col("state_name") == F.lit(state))
-    per_month = t.groupBy(F.month("test_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("tests"),
-        *[F.sum(hundredths(c)).alias(s) for c, s in _READINGS[:3]],
-    )
+    per_month = t.groupBy("month").agg(*[F.sum(c).alias(c) for c in ("tests", "n_sum", "p_sum", "k_sum")])
     spark = states.sparkSession
     months = spark.range(1, 13).select(F.col("id").cast("int").alias("month"))
     out = months.join(per_month, "month", "left")
@@ -416,10 +428,11 @@ def status_shares(valid: DataFrame) -> DataFrame:
 def coverage_growth(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """Per year of located valid tests: districts tested, samples, farmers
     reached, and percentage growth over the previous calendar year."""
-    t = located_tests(states, districts, farms, valid, farm_columns=("farmer_id",))
-    per_year = t.groupBy(F.year("test_date").alias("year")).agg(
+    per_farm = sums_by_farm(valid, F.year("test_date").alias("year"), readings=0)
+    t = located(states, districts, farms, per_farm, farm_columns=("farmer_id",))
+    per_year = t.groupBy("year").agg(
         F.count_distinct("district_id").alias("districts_tested"),
-        F.count(F.lit(1)).alias("samples"),
+        F.sum("tests").alias("samples"),
         F.count_distinct("farmer_id").alias("farmers_reached"),
     )
     # One row per calendar year: a single ordered partition of a few dozen rows.
@@ -446,22 +459,24 @@ def coverage_growth(states: DataFrame, districts: DataFrame, farms: DataFrame, v
     )
 
 
-def approx_district_quantiles(
-    districts: DataFrame, farms: DataFrame, valid: DataFrame, accuracy: int = 10000
-) -> DataFrame:
+def approx_district_quantiles(districts: DataFrame, farms: DataFrame, valid: DataFrame, k: int = 4000) -> DataFrame:
     """Per district with valid tests: exact test count and approximate 10th, 50th
-    and 90th percentiles of nitrogen. The sketch merges map-side, so a district
-    with a large share of all farms never gathers its rows in one task."""
-    t = valid.select("farm_id", "nitrogen_val").join(farms.select("farm_id", "district_id"), "farm_id")
+    and 90th percentiles of nitrogen.
+
+    Each farm's tests become one KLL sketch, and the sketches of a district's farms
+    are merged. ``k`` sets their size and accuracy; 4000 misses a percentile's rank
+    by about 0.1%, and sketches of fewer readings are exact.
+    """
+    per_farm = valid.groupBy("farm_id").agg(
+        F.count(F.lit(1)).alias("tests"), F.kll_sketch_agg_double(F.col("nitrogen_val").cast("double"), k).alias("sketch")
+    )
+    t = per_farm.join(farms.select("farm_id", "district_id"), "farm_id")
     t = t.join(districts.select("district_id"), "district_id", "left_semi")
-    q = F.percentile_approx(F.col("nitrogen_val").cast("double"), [0.1, 0.5, 0.9], accuracy)
-    agg = t.groupBy("district_id").agg(F.count(F.lit(1)).alias("tests"), q.alias("q"))
-    return agg.select(
+    merged = t.groupBy("district_id").agg(F.sum("tests").alias("tests"), F.kll_merge_agg_double("sketch", k).alias("sketch"))
+    return merged.select(
         "district_id",
         "tests",
-        F.col("q")[0].alias("n_p10"),
-        F.col("q")[1].alias("n_p50"),
-        F.col("q")[2].alias("n_p90"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(q / 100)).alias(f"n_p{q}") for q in (10, 50, 90)],
     )
 
 
@@ -475,9 +490,9 @@ def approx_reach_counts(
     relative error at lg_k 16, exact-sized while sparse). The all-states row is
     the union of the state sketches, so the tests are aggregated once.
     """
-    t = located_tests(states, districts, farms, valid, farm_columns=("farmer_id",))
+    t = located(states, districts, farms, sums_by_farm(valid, readings=0), farm_columns=("farmer_id",))
     per_state = t.groupBy("state_name").agg(
-        F.count(F.lit(1)).alias("tests"),
+        F.sum("tests").alias("tests"),
         F.hll_sketch_agg("farm_id", lg_k).alias("_farms"),
         F.hll_sketch_agg("farmer_id", lg_k).alias("_farmers"),
     )
@@ -513,13 +528,11 @@ def farms_due_for_retest(farms: DataFrame, valid: DataFrame, as_of: _dt.date, mo
 def survey_rollup(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """Survey rows per (district_id, year of test_date) of located valid tests:
     means as doubles of exact sums, advisory statuses and the sample count."""
-    t = located_tests(states, districts, farms, valid)
-    agg = t.groupBy("district_id", F.year("test_date").alias("measurement_year")).agg(
+    t = located(states, districts, farms, sums_by_farm(valid, F.year("test_date").alias("measurement_year")))
+    agg = t.groupBy("district_id", "measurement_year").agg(
         F.first("district_name").alias("district_name"),
         F.first("state_name").alias("state_name"),
-        F.count(F.lit(1)).alias("tests"),
-        F.count("organic_carbon").alias("oc_count"),
-        *[F.sum(hundredths(c)).alias(s) for c, s in _READINGS],
+        *[F.sum(c).alias(c) for c in ("tests", "oc_count", *SUM_COLUMNS)],
     )
     out = agg.select(
         "district_id",
@@ -591,12 +604,11 @@ def district_year_trends(states: DataFrame, districts: DataFrame, farms: DataFra
     and K, and each mean's change from the district's previous tested year
     (NULL for its first year). The window holds one row per year of a
     district, so its partitions stay small however many tests a district has."""
-    t = located_tests(states, districts, farms, valid)
-    per_year = t.groupBy("district_id", F.year("test_date").alias("year")).agg(
+    t = located(states, districts, farms, sums_by_farm(valid, F.year("test_date").alias("year"), readings=3))
+    per_year = t.groupBy("district_id", "year").agg(
         F.first("district_name").alias("district_name"),
         F.first("state_name").alias("state_name"),
-        F.count(F.lit(1)).alias("tests"),
-        *[F.sum(hundredths(c)).alias(s) for c, s in _READINGS[:3]],
+        *[F.sum(c).alias(c) for c in ("tests", "n_sum", "p_sum", "k_sum")],
     )
     means = per_year.select(
         "district_id",
@@ -626,3 +638,21 @@ def district_layer(
     if state is not None and state != "":
         rows = rows.where(F.col("state_name") == F.lit(state))
     return rows
+
+
+def district_trend_breaks(districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
+    """Years in which a district's mean nitrogen enters another advisory class than in
+    its previous tested year, with that year's figures. A district's first tested year
+    breaks nothing."""
+    per_farm = sums_by_farm(valid, F.year("test_date").alias("year"), readings=1)
+    placed = per_farm.join(farms.select("farm_id", "district_id"), "farm_id")
+    per_year = placed.groupBy("district_id", "year").agg(F.sum("tests").alias("tests"), F.sum("n_sum").alias("n_sum"))
+    means = per_year.select("district_id", "year", mean_double("n_sum", "tests").alias("mean_n"))
+    means = means.withColumn("class", advisory_status("mean_n", "nitrogen"))
+    # A district has one row per year here.
+    w = Window.partitionBy("district_id").orderBy("year")
+    found = means.select("*", *[F.lag(c).over(w).alias(f"previous_{c}") for c in ("year", "mean_n", "class")])
+    names = districts.select("district_id", F.col("name").alias("district_name"))
+    return found.where(F.col("class") != F.col("previous_class")).join(names, "district_id").select(
+        "district_id", "year", "district_name", "mean_n", "class", "previous_year", "previous_mean_n", "previous_class"
+    )

@@ -137,3 +137,9 @@ def district_year_trends(spark: SparkSession, location: str) -> DataFrame:
     """Yearly mean N, P, K per district with the change from the previous tested year."""
     t = Inputs(spark, location)
     return R.district_year_trends(t.states, t.districts, t.farms, t.valid_tests)
+
+
+def district_trend_breaks(spark: SparkSession, location: str) -> DataFrame:
+    """Years in which a district's mean nitrogen changes its advisory class."""
+    t = Inputs(spark, location)
+    return R.district_trend_breaks(t.districts, t.farms, t.valid_tests)
