@@ -8,6 +8,7 @@ depends on arrival order except through an explicit order column.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,6 +229,47 @@ def cascade_delete(
     return {"farmers": gone_farmers, "farms": gone_farms, "soil_tests": gone_tests, "fertilizer_recommendations": gone_recs}
 
 
+def delete_regions_and_crops(
+    tables: dict[str, DataFrame], state_ids: Sequence[int], district_ids: Sequence[int], crop_ids: Sequence[int]
+) -> DataFrame:
+    """What deleting the listed states, districts and crops removes, and what blocks it.
+
+    ``tables`` holds states, districts, farms, district_surveys, crops and
+    fertilizer_recommendations. A district with farms is blocked; so is a state with
+    such a district, and then it takes none of its districts along. Surveys go with
+    their district and recommendations with their crop. NULL, unknown and repeated keys
+    have no effect. Returns table_name, key_id and outcome (deleted or blocked).
+    """
+
+    def listed(table: str, key: str, ids: Sequence[int]) -> DataFrame:
+        chosen = tables[table].sparkSession.createDataFrame([(i,) for i in {*ids} - {None}], f"{key} bigint")
+        return tables[table].join(chosen, key, "left_semi").select(key).distinct()
+
+    def outcome(table: str, rows: DataFrame, key: str, what: Column) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.col(key).alias("key_id"), what.alias("outcome"))
+
+    farmed = tables["farms"].select("district_id").distinct().withColumn("farmed", F.lit(True))
+    districts = tables["districts"].select("district_id", "state_id").join(farmed, "district_id", "left")
+    per_state = districts.groupBy("state_id").agg(F.max("farmed").alias("farmed"))
+    states = listed("states", "state_id", state_ids).join(per_state, "state_id", "left")
+    judged = F.when(F.col("farmed"), "blocked").otherwise("deleted")
+
+    taken = districts.join(states.where("farmed is null"), "state_id", "left_semi")
+    alone = districts.join(listed("districts", "district_id", district_ids), "district_id", "left_semi")
+    regions = taken.unionByName(alone).select("district_id", "farmed").distinct()
+    surveys = tables["district_surveys"].join(regions.where("farmed is null"), "district_id", "left_semi")
+    crops = listed("crops", "crop_id", crop_ids)
+    advice = tables["fertilizer_recommendations"].join(crops, "crop_id", "left_semi")
+    gone = F.lit("deleted")
+    return (
+        outcome("states", states, "state_id", judged)
+        .unionByName(outcome("districts", regions, "district_id", judged))
+        .unionByName(outcome("district_surveys", surveys, "id", gone))
+        .unionByName(outcome("crops", crops, "crop_id", gone))
+        .unionByName(outcome("fertilizer_recommendations", advice, "rec_id", gone))
+    )
+
+
 def deleted_keys(removed: dict[str, DataFrame]) -> DataFrame:
     """(table_name, deleted_id) rows of a cascade."""
     parts = [df.select(F.lit(name).alias("table_name"), F.col(df.columns[0]).alias("deleted_id")) for name, df in removed.items()]

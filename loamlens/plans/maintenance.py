@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from loamlens.session import work_dir
 # Source and target (year, season) of the survey load when none are given.
 DEFAULT_SURVEY_SOURCE = (2026, "Kharif")
 DEFAULT_SURVEY_TARGET = (2027, "Kharif")
+# Keys that the deletion of regions and crops takes when none are given.
+DEFAULT_STATE_IDS, DEFAULT_DISTRICT_IDS, DEFAULT_CROP_IDS = (32, 36), (1, 240), (30,)
 DEFAULT_REGISTRATION_TIME = _dt.datetime(2027, 1, 1)
 
 
@@ -119,6 +122,32 @@ def cascade_delete(spark: SparkSession, location: str, target: str | None = None
     return keys_removed
 
 
+def delete_regions_and_crops(
+    spark: SparkSession,
+    location: str,
+    state_ids: Sequence[int] = DEFAULT_STATE_IDS,
+    district_ids: Sequence[int] = DEFAULT_DISTRICT_IDS,
+    crop_ids: Sequence[int] = DEFAULT_CROP_IDS,
+    target: str | None = None,
+) -> DataFrame:
+    """Delete the listed states, districts and crops with what depends on them.
+
+    Returns the deleted keys and the listed keys that farms block. The five tables
+    without the deleted rows are written under ``target`` (a new run folder when not
+    given)."""
+    t = Inputs(spark, location)
+    folder = output_folder(spark, target, "region-delete")
+    keys = {"states": "state_id", "districts": "district_id", "district_surveys": "id", "crops": "crop_id",
+            "fertilizer_recommendations": "rec_id"}
+    tables = {name: getattr(t, name) for name in (*keys, "farms")}
+    M.delete_regions_and_crops(tables, state_ids, district_ids, crop_ids).write.mode("error").parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    for name, key in keys.items():
+        gone = outcomes.where((F.col("table_name") == name) & (F.col("outcome") == "deleted")).select(F.col("key_id").alias(key))
+        tables[name].join(gone, key, "left_anti").write.mode("error").parquet(f"{folder}/{name}")
+    return outcomes
+
+
 def normalize_roster(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """State, district, farmer and farm ids of a roster; the four tables are
     written under ``target`` (a new run folder when not given)."""

@@ -257,3 +257,20 @@ SELECT y.*, y.avg_n - p.avg_n AS avg_n_change, y.avg_p - p.avg_p AS avg_p_change
 FROM y LEFT JOIN y p ON p.district_id = y.district_id
   AND p.year = (SELECT max(q.year) FROM y q WHERE q.district_id = y.district_id AND q.year < y.year)
 """
+
+DISTRICT_TREND_BREAKS_SQL = f"""
+WITH {VALID_TESTS_CTE},
+yearly AS (
+  SELECT d.district_id, any_value(d.name) AS district_name, CAST(year(test_date) AS INTEGER) AS year,
+         {_mean('nitrogen_val')} AS mean_n
+  FROM valid v JOIN farms f ON f.farm_id = v.farm_id JOIN districts d ON d.district_id = f.district_id
+  GROUP BY d.district_id, year(test_date)
+),
+classed AS (
+  SELECT *, CASE WHEN mean_n < 280 THEN 'Low' WHEN mean_n <= 560 THEN 'Medium' ELSE 'High' END AS class FROM yearly
+)
+SELECT c.district_id, c.year, c.district_name, c.mean_n, c.class,
+       p.year AS previous_year, p.mean_n AS previous_mean_n, p.class AS previous_class
+FROM classed c JOIN classed p ON p.district_id = c.district_id AND p.class <> c.class
+  AND p.year = (SELECT max(q.year) FROM yearly q WHERE q.district_id = c.district_id AND q.year < c.year)
+"""

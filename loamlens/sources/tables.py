@@ -29,19 +29,22 @@ def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported format: {fmt}")
 
 
+def key_range(keys: DataFrame) -> tuple[int, int]:
+    """Bounds that split a table's keys evenly: the smallest key and the one after the
+    largest, from one row (columns low and high). An empty table has the range 0 to 1."""
+    row = keys.first()
+    return (0, 1) if row["low"] is None else (int(row["low"]), int(row["high"]) + 1)
+
+
 def read_jdbc_table(
-    spark: SparkSession,
-    url: str,
-    name: str,
-    num_partitions: int = 64,
-    lower_bound: int = 1,
-    upper_bound: int = 1 << 31,
-    properties: dict | None = None,
+    spark: SparkSession, url: str, name: str, num_partitions: int = 64, properties: dict | None = None
 ) -> DataFrame:
-    """Read one table over JDBC in ``num_partitions`` ranges of its primary key,
-    then cast every column to its declared type."""
+    """Read one table over JDBC in ``num_partitions`` ranges between the smallest and
+    largest value of its primary key, then cast every column to its declared type."""
     schema = schemas.TABLES[name]
     key = schemas.PRIMARY_KEYS[name]
+    ends = f"(SELECT min({key}) AS low, max({key}) AS high FROM {name}) ends"
+    lower_bound, upper_bound = key_range(spark.read.jdbc(url, ends, properties=properties or {}).toDF("low", "high"))
     df = spark.read.jdbc(
         url,
         name,

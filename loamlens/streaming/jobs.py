@@ -190,7 +190,7 @@ def stream_recommendations(
 ):
     """Append the plan of every arriving request to ``<root>/plans``. Returns the
     streaming query."""
-    plans = PL.plan_requests(requests, names, per_state).select(*PL.PLAN_COLUMNS)
+    plans = PL.recommend(requests, names, per_state).select(*PL.PLAN_COLUMNS)
     writer = (
         plans.writeStream.format("parquet")
         .option("path", f"{root}/plans")

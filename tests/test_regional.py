@@ -23,6 +23,7 @@ CASES = [
     ("farms_due_for_retest", P.farms_due_for_retest, S.FARMS_DUE_FOR_RETEST_SQL),
     ("filter_state", P.filter_state, S.FILTER_STATE_SQL),
     ("district_year_trends", P.district_year_trends, S.DISTRICT_YEAR_TRENDS_SQL),
+    ("district_trend_breaks", P.district_trend_breaks, S.DISTRICT_TREND_BREAKS_SQL),
 ]
 
 
