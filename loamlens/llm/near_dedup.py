@@ -6,11 +6,16 @@ consistent weighted sampling draws samples on which two documents agree with a
 probability equal to their weighted Jaccard similarity. Samples are grouped in bands;
 documents that share a band are candidates, and the similarity of their texts decides.
 
-Large groups never produce all their pairs. Texts with the same words are reduced to
+Large groups of near copies never produce all their pairs. Texts with the same words are reduced to
 one before sampling. In a band's bucket each document is compared with the first
 document, and documents that this leaves in different groups are compared with their
 neighbours in the order of their other bands. Groups are connected components.
 
+Buckets that still hold several groups, such as texts made from one template, get an
+exact join. Two similar texts must share one of their rarest shingles, in an order that
+is the same for all texts, so only texts of different groups that do are compared. In a family whose texts differ
+from their template in few shingles, these can be most of its pairs.
+
 A document without words (NULL or empty text) is a group of its own. Rows that repeat
 an id count as one document.
 """
@@ -33,6 +38,7 @@ from loamlens.session import fresh_dir
 WIDTH = 5
 BANDS, ROWS = 14, 4
 WORD_BUCKETS = 1 << 16
+SHINGLE_BITS = 18
 # How far a word's rarity can move its weight. Text shared by a large group of near
 # copies is common by that fact alone; unbounded weights would let the few edited words
 # outweigh it and split the group.
@@ -170,6 +176,81 @@ def _similar(rarity, threshold: float):
     return run
 
 
+def _text_shingles(column: pa.Array, rarity: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row of each chunk of a text column, then its shingles, weights and rows."""
+    for low, _, data, offsets in text_chunks(column):
+        words, rows = word_hashes(data, offsets)
+        if len(words):
+            yield low, *weighted_shingles(words, rows, rarity)
+
+
+def _shingle_counts(rarity):
+    """Texts per shingle bucket, summed over the task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SHINGLE_BITS, np.int64)
+        for batch in batches:
+            for _, shingles, _, _ in _text_shingles(batch.column(0), rarity.value):
+                total += np.bincount((shingles >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(found, pa.int64()), "n": pa.array(total[found], pa.int64())})
+
+    return run
+
+
+def _rarest(rarity, counts, threshold: float):
+    """The shingles of each text that can be the rarest one it shares with a similar text.
+
+    What two texts share lies at or after that shingle in the order of rarity. It is at
+    least ``threshold`` of either text, and 2t / (1 + t) of the smaller one: ``small``
+    marks the shingles that leave this much. Sizes are counts or weights of shingles.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, shingles, weights, rows in _text_shingles(batch.column(2), rarity.value):
+                order = np.lexsort((shingles, counts.value[(shingles >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64)], rows))
+                shingles, weights = shingles[order], weights[order]
+                starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+                lengths = np.diff(np.append(starts, len(rows)))
+                left = np.zeros(len(rows))
+                for sizes in (np.ones(len(rows)), weights):
+                    before = np.cumsum(sizes) - sizes
+                    whole = np.repeat(np.add.reduceat(sizes, starts), lengths)
+                    left = np.maximum(left, 1 - (before - np.repeat(before[starts], lengths)) / whole)
+                kept = np.flatnonzero(left >= threshold - 1e-9)
+                of = pa.array(rows[kept] + low)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": batch.column(0).take(of),
+                        "part": batch.column(1).take(of),
+                        "shingle": pa.array(shingles[kept].view(np.int64)),
+                        "small": pa.array(left[kept] >= 2 * threshold / (1 + threshold) - 1e-9),
+                    }
+                )
+
+    return run
+
+
+def _rare_pairs(texts: DataFrame, rarity, threshold: float, stored) -> DataFrame:
+    """Pairs of texts (doc_id, part, text) from different parts that can be similar."""
+    spark, kind = texts.sparkSession, texts.schema["doc_id"].dataType.simpleString()
+    found = texts.select("text").mapInArrow(_shingle_counts(rarity), "bucket bigint, n bigint")
+    found = found.groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SHINGLE_BITS, np.int64)
+    counts[found["bucket"]] = found["n"]
+    rarest = _rarest(rarity, spark.sparkContext.broadcast(counts), threshold)
+    rare = stored(texts.mapInArrow(rarest, f"doc_id {kind}, part {kind}, shingle bigint, small boolean"), "rare-shingles")
+    # Joined by part first, so that texts of one part never meet.
+    mixed = rare.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max("small").alias("any"))
+    rare = rare.join(mixed.where("low <> high and any"), "shingle", "left_semi").select("doc_id", "part", "shingle", "small")
+    rare = stored(rare, "shared-shingles")
+    parts = rare.groupBy("shingle", "part").agg(F.max("small").alias("any")).toDF("shingle", "part_b", "any")
+    ahead = rare.toDF("a", "part_a", "shingle", "small_a").join(parts, "shingle").where("part_a > part_b and (small_a or any)")
+    pairs = ahead.drop("any").join(rare.toDF("b", "part_b", "shingle", "small_b"), ["shingle", "part_b"])
+    return stored(pairs.where("small_a or small_b").select("a", "b").distinct(), "rare-pairs")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
     """Group documents whose weighted Jaccard similarity reaches ``threshold``.
 
@@ -221,9 +302,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         return stored(pairs.mapInPandas(_alike(threshold - 0.3), f"a {kind}, b {kind}"), name)
 
     by_leader, by_neighbour = promising(leaders, "leader-pairs"), promising(neighbours, "neighbour-pairs")
-    # The only shuffle of texts: those of all promising pairs. The merge hint keeps its plan
+    # The only shuffle of all texts: it keeps those of promising pairs and larger buckets. The merge hint keeps its plan
     # the same at every size.
-    ids = by_leader.union(by_neighbour).select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = by_leader.union(by_neighbour).select(F.explode(F.array("a", "b")).alias("doc_id"))
+    ids = ids.union(members.where("n > 2").select("doc_id")).distinct()
     bodies = docs.join(ids.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bodies = stored(bodies.select("doc_id", F.encode("text", "utf-8").alias("text")), "promising-texts")
 
@@ -240,7 +322,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
         .select("a", "b")
     )
-    groups = components(links.union(verified(apart, "neighbour-links")))
+    links = links.union(verified(apart, "neighbour-links"))
+    groups = components(links)
+
+    # A bucket's first document has met all others; these may not have met each other.
+    others = members.where("n > 2 and doc_id <> leader").join(groups.toDF("doc_id", "component"), "doc_id", "left")
+    others = others.select("band", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+    mixed = others.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    unsettled = others.join(mixed, "band", "left_semi").select("doc_id", "part").distinct()
+    unsettled = stored(unsettled.join(bodies.hint("merge"), "doc_id").select("doc_id", "part", "text"), "unsettled-texts")
+    groups = components(links.union(verified(_rare_pairs(unsettled, rarity, threshold, stored), "rare-links")))
 
     same = sketches.select("doc_id", "words_a", "words_b").join(first, ["words_a", "words_b"]).select("doc_id", "id")
     found = same.join(groups, F.col("id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "id").alias("group_id"))
