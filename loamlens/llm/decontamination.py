@@ -1,21 +1,23 @@
 """Finds benchmark passages in training documents, also when words were replaced.
 
 Spaced seeds are windows of words in which fixed masks ignore some positions, so a
-replaced word breaks only the seeds that look at it. Seed hashes of the benchmark
-and of the documents are joined; a hit proposes an alignment, and the words around
+replaced word breaks only the seeds that look at it. The masks are chosen so that every
+passage with few enough replaced words keeps a seed, also of items shorter than the
+window. Seed hashes of the benchmark and of the documents are joined; a hit proposes an alignment, and the words around
 it are compared in place.
 
 A Bloom filter of fixed size holds the benchmark's seeds and lets each task drop
 nearly all document seeds before the join. A larger benchmark makes it let more
 through, which costs time and never a match.
 
-NULL and empty texts hold no passage. A benchmark item shorter than a mask cannot be
-found. Rows that repeat an id are compared each on its own and reported once.
+NULL and empty texts hold no passage. Rows that repeat an id are compared each on its own and reported once.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,18 +28,32 @@ from pyspark.sql import functions as F
 from loamlens.llm.kernels import mix, text_chunks, word_hashes
 from loamlens.session import fresh_dir
 
-# Word positions that a seed looks at (1) or ignores (0).
-MASKS = ("110110101011", "111001011101", "101101110011")
+# Words that a seed looks at, if the passage is long enough. Fewer hit more by chance.
+SEED_WORDS = 6
 FILTER_BITS = 27
 BLOCK_BITS = 15
 
 
-def _seeds(words: np.ndarray, rows: np.ndarray, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
+def seed_masks(size: int, share: float) -> list[str]:
+    """Word positions that seeds look at (1) or ignore (0), for passages of ``size`` words.
+
+    The passage is cut into equal blocks. Replaced words spoil at most one block each, so
+    one of the masks that leave out this many blocks meets only equal words. Masks that
+    differ by a shift are one, as seeds are taken at every word.
+    """
+    wrong = size - max(1, math.ceil(share * size))
+    seen = {n: (n - wrong) * (size // n) for n in range(wrong + 1, size + 1)}
+    blocks = next(n for n, k in seen.items() if k >= min(SEED_WORDS, max(seen.values())))
+    kept = combinations(range(blocks), blocks - wrong)
+    return sorted({"".join("01"[i in k] * (size // blocks) for i in range(blocks)).strip("0") for k in kept})
+
+
+def _seeds(words: np.ndarray, rows: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every window of the mask's length inside one row."""
     n = len(words) - len(mask) + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.full(n, number, np.uint64)
+    total = np.full(n, int(mask, 2) % (1 << 64), np.uint64)
     for i, bit in enumerate(mask):
         if bit == "1":
             total = (total + words[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
@@ -50,18 +66,28 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds >> np.uint64(64 - FILTER_BITS)).astype(np.int64), (seeds & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
 
 
-def _seed_rows(masks: tuple[str, ...], known: Callable[[], np.ndarray] | None):
-    """Per text with seeds (in the filter, if there is one): id, word hashes, seeds, places."""
+def _seed_rows(masks: dict[int, list[str]], known: Callable[[], np.ndarray] | None):
+    """Per text with seeds: id, word hashes, seeds, places.
+
+    ``masks`` has those of each passage size. With a filter, seeds of all masks that are in
+    it; without one, a text has the seeds of its own size, or of the largest if it is longer.
+    """
+    every = {mask: [n for n in masks if mask in masks[n]] for n in masks for mask in masks[n]}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = known() if known else None
         for batch in batches:
             for low, high, data, offsets in text_chunks(batch.column(1)):
                 words, rows = word_hashes(data, offsets)
+                bounds = np.searchsorted(rows, np.arange(high - low + 1))
+                sizes = np.minimum(np.diff(bounds), max(masks))
                 seeds, places = [], []
-                for number, mask in enumerate(masks):
-                    s, p = _seeds(words, rows, mask, number)
-                    if bits is not None:
+                for mask, own in every.items():
+                    s, p = _seeds(words, rows, mask)
+                    if bits is None:
+                        hit = np.isin(sizes[rows[p]], own)
+                        s, p = s[hit], p[hit]
+                    else:
                         a, b = _slots(s)
                         hit = (bits[a >> 3] >> (a & 7) & 1).astype(bool)
                         hit[hit] = (bits[b[hit] >> 3] >> (b[hit] & 7) & 1).astype(bool)
@@ -71,7 +97,6 @@ def _seed_rows(masks: tuple[str, ...], known: Callable[[], np.ndarray] | None):
                 s, p = np.concatenate(seeds), np.concatenate(places)
                 order = np.argsort(p, kind="stable")
                 s, p = s[order].view(np.int64), p[order]
-                bounds = np.searchsorted(rows, np.arange(high - low + 1))
                 cuts = np.searchsorted(p, bounds)
                 found = np.flatnonzero(np.diff(cuts))
                 if len(found):
@@ -142,7 +167,6 @@ def contaminated(
     text: str = "text",
     window: int = 13,
     share: float = 0.8,
-    masks: tuple[str, ...] = MASKS,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that share a passage.
 
@@ -156,10 +180,13 @@ def contaminated(
     columns = "words binary, seeds array<bigint>, places array<int>"
 
     folder = fresh_dir(spark, "seeds")
+    masks = {size: seed_masks(size, share) for size in range(1, window + 1)}
     benchmark.select(item_id, text).mapInArrow(_seed_rows(masks, None), f"id {types[1]}, {columns}").write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items").withColumnsRenamed({"id": "item_id", "words": "item_words"})
     item_seeds = items.select("item_id", F.inline(F.arrays_zip("seeds", "places"))).toDF("item_id", "seed", "item_place")
 
+    sizes = items.select(F.least(F.length("item_words") / 8, F.lit(window)).cast("int").alias("size")).distinct().collect()
+    masks = {size: masks[size] for size in {window, *(r.size for r in sizes)}}
     bits = spark.sparkContext.broadcast(_seed_filter(item_seeds))
     docs.select(doc_id, text).mapInArrow(_seed_rows(masks, lambda: bits.value), f"id {types[0]}, {columns}").write.parquet(f"{folder}/docs")
     # Repeated ids are told apart by their words.
