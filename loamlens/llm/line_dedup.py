@@ -4,8 +4,9 @@ Each document is split into units; a unit's digest ignores case and white space.
 Digests are grouped over all documents, the earliest occurrence stays and the others
 are cut out. Removed parts keep their offsets in the original text.
 
-A NULL text is read as empty. Units with fewer than ``min_words`` words always stay:
-blank and very short lines repeat by chance. Rows that repeat an id hold the same
+A NULL text is read as empty. Blank units always stay. A caller can also exempt units of
+fewer than ``min_words`` words; words are counted by white space, so in scripts without
+it a whole paragraph is one word. Rows that repeat an id hold the same
 occurrences, so they keep the same units.
 """
 
@@ -49,7 +50,7 @@ def remove_repeated_units(
     text: str = "text",
     rank: str | None = None,
     separator: str = "\n",
-    min_words: int = 5,
+    min_words: int = 1,
 ) -> DataFrame:
     """Cut every unit whose normalised text occurred earlier by (``rank``, position).
 

@@ -63,7 +63,7 @@ def test_exact_duplicates_and_a_second_batch(spark):
 def test_repeated_lines_keep_the_first_and_their_offsets(spark):
     line = "this line of text has seven words"
     docs = table(spark, [f"{line}\nfirst", f"second\n{line.upper()}\n", None, f"{line}\n{line}", "a\na\na"])
-    got = {r.doc_id: r for r in line_dedup.remove_repeated_units(docs).collect()}
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_units(docs, min_words=5).collect()}
     assert [got[i].text for i in range(5)] == [f"{line}\nfirst", "second\n", "", "", "a\na\na"]
     assert [tuple(x) for x in got[1].removed] == [(7, 7 + len(line))] and got[3].n_removed == 2
 
