@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_matches_sql, rows_of
+from sql_rows import assert_matches_sql, rows_of
 
 from loamlens.plans import regional as P
 from loamlens.plans import regional_sql as S
@@ -33,7 +33,7 @@ def test_matches_reference_sql(spark, sf001, duck, name, job, sql):
 
 
 def test_odd_tables_match(spark, odd):
-    from conftest import duck_for
+    from sql_rows import duck_for
 
     con = duck_for(odd)
     for _, job, sql in CASES:
