@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from loamlens.plans import dashboard, geo, io, listing, maintenance, planning, profiles, regional, streams
+from loamlens.plans import dashboard, followup, geo, io, listing, maintenance, planning, profiles, regional, streams
 
-MODULES = (regional, profiles, planning, maintenance, geo, io, dashboard, listing, streams)
+MODULES = (regional, profiles, planning, maintenance, followup, geo, io, dashboard, listing, streams)
 
 
 def jobs() -> dict:

@@ -8,7 +8,7 @@ from loamlens.functions.classify import (
     summary_nitrogen_status,
 )
 from loamlens.functions.numeric import exact_avg, hundredths, mean_2dp, mean_double, round_half_up
-from loamlens.functions.text import is_blank, is_digits, is_null_or_blank
+from loamlens.functions.text import is_blank, is_digits, is_null_or_blank, name_key
 
 __all__ = [
     "advisory_status",
@@ -24,4 +24,5 @@ __all__ = [
     "is_blank",
     "is_digits",
     "is_null_or_blank",
+    "name_key",
 ]

@@ -1,4 +1,4 @@
-"""Text predicates used by validation rules.
+"""Text predicates used by validation rules, and the comparison of names.
 
 Patterns are anchored with \\A and \\z: with ``$`` a trailing newline would pass.
 """
@@ -26,3 +26,8 @@ def is_null_or_blank(c: Column | str) -> Column:
 def is_digits(c: Column | str, n: int) -> Column:
     """True when the text is exactly ``n`` ASCII digits."""
     return _col(c).rlike(r"\A[0-9]{%d}\z" % n)
+
+
+def name_key(c: Column | str) -> Column:
+    """A name without its spelling: lower case, no surrounding blanks or control characters."""
+    return F.regexp_replace(F.lower(_col(c)), r"^[\x00-\x20]+|[\x00-\x20]+$", "")

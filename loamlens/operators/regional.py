@@ -525,11 +525,26 @@ def farms_due_for_retest(farms: DataFrame, valid: DataFrame, as_of: _dt.date, mo
     )
 
 
-def survey_rollup(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
+def growing_season(date: Column | str) -> Column:
+    """The season a day falls in, by its month."""
+    month = F.month(date)
+    season = F.lit(None).cast("string")
+    for name, months in params.SEASON_MONTHS.items():
+        season = F.when(month.isin(*months), F.lit(name)).otherwise(season)
+    return season
+
+
+def survey_rollup(
+    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, seasonal: bool = False
+) -> DataFrame:
     """Survey rows per (district_id, year of test_date) of located valid tests:
-    means as doubles of exact sums, advisory statuses and the sample count."""
-    t = located(states, districts, farms, sums_by_farm(valid, F.year("test_date").alias("measurement_year")))
-    agg = t.groupBy("district_id", "measurement_year").agg(
+    means as doubles of exact sums, advisory statuses and the sample count.
+    ``seasonal`` makes one row per growing season of the year."""
+    periods = {"measurement_year": F.year("test_date")}
+    if seasonal:
+        periods["season"] = growing_season("test_date")
+    t = located(states, districts, farms, sums_by_farm(valid, *[c.alias(name) for name, c in periods.items()]))
+    agg = t.groupBy("district_id", *periods).agg(
         F.first("district_name").alias("district_name"),
         F.first("state_name").alias("state_name"),
         *[F.sum(c).alias(c) for c in ("tests", "oc_count", *SUM_COLUMNS)],
@@ -537,6 +552,7 @@ def survey_rollup(states: DataFrame, districts: DataFrame, farms: DataFrame, val
     out = agg.select(
         "district_id",
         F.col("measurement_year").cast("int"),
+        *[c for c in periods if c == "season"],
         "district_name",
         "state_name",
         mean_double("n_sum", "tests").alias("nitrogen_avg"),
@@ -548,7 +564,7 @@ def survey_rollup(states: DataFrame, districts: DataFrame, farms: DataFrame, val
     )
     return out.select(
         "district_id",
-        "measurement_year",
+        *periods,
         "district_name",
         "state_name",
         "nitrogen_avg",

@@ -104,6 +104,9 @@ CARD_PH_ALKALINE = 7.5
 # Valid seasons of the crops table.
 CROP_SEASONS = ("Kharif", "Rabi", "Zaid", "Annual", "All")
 
+# Months of the growing seasons that soil tests are surveyed by.
+SEASON_MONTHS = {"Kharif": (6, 7, 8, 9, 10), "Rabi": (11, 12, 1, 2, 3), "Zaid": (4, 5)}
+
 # Column defaults of the stored tables, applied when a column is absent on load.
 DEFAULT_ORGANIC_CARBON = "0.50"
 DEFAULT_AREA_HECTARES = "1.00"
