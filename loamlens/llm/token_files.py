@@ -153,7 +153,7 @@ class UnitCoder:
     ``most`` bounds the units remembered; beyond it the memory starts afresh.
     """
 
-    def __init__(self, tokenizer_json: bytes, most: int = 1 << 21):
+    def __init__(self, tokenizer_json: bytes, most: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
         self.tokenizer.encode_special_tokens = True  # their names inside a text are ordinary text
@@ -224,13 +224,18 @@ def tokenize(coder: UnitCoder, data: np.ndarray, offsets: np.ndarray, end_id: in
 def _pack_texts(tokenizer_json, end_id: int, chunk_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = unit_coder(tokenizer_json.value)
+        file, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             for low, high, data, offsets in text_chunks(batch.column(1), chunk_bytes):
                 tokens, counts = tokenize(coder, data, offsets, end_id)
                 words, per_text, blocks, per_blocks = pack(tokens, counts)
+                first = before + np.cumsum(counts) - counts
+                before += len(tokens)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": batch.column(0).slice(low, high - low),
+                        "file": pa.array(np.full(high - low, file, np.int32)),
+                        "first": pa.array(first),
                         "n_tokens": pa.array(counts),
                         "words": _lists(words, per_text, pa.binary()),
                         "blocks": _lists(blocks, per_blocks, pa.list_(pa.int32())),
@@ -240,16 +245,6 @@ def _pack_texts(tokenizer_json, end_id: int, chunk_bytes: int):
     return run
 
 
-def _number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of the file and the ids before each document in it."""
-    part, before = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        sizes = batch.column("n_tokens").to_numpy()
-        first = before + np.cumsum(sizes) - sizes
-        before += int(sizes.sum())
-        yield batch.append_column("file", pa.array(np.full(len(sizes), part, np.int32))).append_column("first", pa.array(first))
-
-
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -261,19 +256,16 @@ def write_token_files(
 ) -> None:
     """Tokenize ``docs``, end each with ``end_id``, and write them to ``folder`` in the order of ids.
 
-    Texts are tokenized where they are read; only packed ids are shuffled. Workers hold
-    ``chunk_bytes`` of text at a time, and at least one document.
+    Texts are sorted before they are tokenized, so that ids go straight to their files.
+    Workers hold ``chunk_bytes`` of text at a time, and at least one document.
     """
-    spark = docs.sparkSession
     kind = docs.schema[doc_id].dataType.simpleString()
-    columns = f"doc_id {kind}, n_tokens bigint, words binary, blocks array<int>"
-    tokenizer = broadcast_file(spark, tokenizer_file)
-    packed = fresh_dir(spark, "packed-texts")
-    docs.select(doc_id, text).mapInArrow(_pack_texts(tokenizer, end_id, chunk_bytes), columns).write.parquet(packed)
-    rows = spark.read.parquet(packed)
-    order = [F.col("doc_id"), F.xxhash64("words")]
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged.mapInArrow(_number, f"{columns}, file int, first bigint").write.parquet(folder)
+    coded = _pack_texts(broadcast_file(docs.sparkSession, tokenizer_file), end_id, chunk_bytes)
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    order = [F.col("doc_id"), F.xxhash64("text")]
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    columns = f"doc_id {kind}, file int, first bigint, n_tokens bigint, words binary, blocks array<int>"
+    rows.mapInArrow(coded, columns).write.parquet(folder)
 
 
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
