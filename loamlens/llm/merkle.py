@@ -45,10 +45,10 @@ def _with_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _grow(leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Build the trees over ``leaves`` (tree, place from 0, size of the tree, digest).
+    """Build the trees over ``leaves`` (tree, place from 0, size of the tree, digest, row).
 
-    Returns the leaves with ``top`` (digest of their tree's last node) and ``path`` (siblings
-    from the leaf upwards), and the last node of each tree.
+    Returns tree, place and row of the leaves with ``top`` (digest of their tree's last node)
+    and ``path`` (siblings from the leaf upwards), and the last node of each tree.
     """
     spark = leaves.sparkSession
     size = leaves.agg(F.max("size")).first()[0] or 1
@@ -63,18 +63,19 @@ def _grow(leaves: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
             F.floor(F.col("place") / FANOUT).alias("place"),
             F.ceil(F.col("size") / FANOUT).alias("size"),
             parent.alias("digest"),
+            F.lit(None).cast("int").alias("row"),
         )
         size = -(-size // FANOUT)
     tops = leaves.select("tree", F.col("digest").alias("top"))
     none = F.array().cast("array<struct<left:string,right:string>>")
-    found = leaves.select("tree", "place", F.col("digest").alias("top"), none.alias("path"))
+    found = leaves.select("tree", "place", F.col("digest").alias("top"), none.alias("path"), "row")
     for level in reversed(levels):
         above = found.select("tree", F.col("place").alias("above"), "top", F.col("path").alias("rest"))
         own = F.when(F.col("size") > 1, F.array(F.struct("left", "right"))).otherwise(none)
         found = (
             level.withColumn("above", F.floor(F.col("place") / FANOUT))
             .join(above, ["tree", "above"])
-            .select("tree", "place", "top", F.concat(own, "rest").alias("path"))
+            .select("tree", "place", "top", F.concat(own, "rest").alias("path"), "row")
         )
     return found, tops
 
@@ -92,25 +93,24 @@ def manifest(leaves: DataFrame, part: str, order: str, leaf: str = "leaf") -> Da
     ranked = consecutive_ids(leaves.select(*kept), [part, order, leaf], "_rank", start=-1)
     parts = ranked.groupBy(F.col(part).alias("_part")).agg(F.min("_rank").alias("_tree"), F.count("*").alias("_size"))
     placed = ranked.join(parts, F.col(part).eqNullSafe(F.col("_part"))).withColumn("_place", F.col("_rank") - F.col("_tree"))
-    placed.drop("_part", "_rank").write.parquet(f"{folder}/leaves")
-    placed = spark.read.parquet(f"{folder}/leaves")
+    row = F.struct(*[F.col(c) for c in kept]).alias("row")
+    nodes = placed.select(*[F.col(f"_{c}").alias(c) for c in ("tree", "place", "size")], F.col(leaf).alias("digest"), row)
+    nodes.write.parquet(f"{folder}/leaves")
+    found, subroots = _grow(spark.read.parquet(f"{folder}/leaves"), f"{folder}/parts")
 
-    nodes = placed.select(*[F.col(f"_{c}").alias(c) for c in ("tree", "place", "size")], F.col(leaf).alias("digest"))
-    paths, subroots = _grow(nodes, f"{folder}/parts")
     subroots.write.parquet(f"{folder}/subroots")
     subroots = consecutive_ids(spark.read.parquet(f"{folder}/subroots"), ["tree"], "place", start=-1)
     joints = subroots.select(
-        F.lit(0).cast("bigint").alias("tree"), "place", F.lit(subroots.count()).alias("size"), F.col("top").alias("digest")
+        F.lit(0).cast("bigint").alias("tree"),
+        "place",
+        F.lit(subroots.count()).alias("size"),
+        F.col("top").alias("digest"),
+        F.struct("tree").alias("row"),
     )
     upper, _ = _grow(joints, f"{folder}/root")
-    upper = upper.select("place", F.col("top").alias("root"), F.col("path").alias("_upper"))
-    upper = subroots.select(F.col("tree").alias("_tree"), "place").join(upper, "place").drop("place")
-
-    paths = paths.select(F.col("tree").alias("_tree"), F.col("place").alias("_place"), F.col("top").alias("subroot"), "path")
-    return (
-        placed.join(paths, ["_tree", "_place"])
-        .join(upper, "_tree")
-        .select(*kept, "subroot", "root", F.concat("path", "_upper").alias("path"))
+    upper = upper.select("row.tree", F.col("top").alias("root"), F.col("path").alias("rest"))
+    return found.join(upper, "tree").select(
+        "row.*", F.col("top").alias("subroot"), "root", F.concat("path", "rest").alias("path")
     )
 
 
