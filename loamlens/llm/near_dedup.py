@@ -11,10 +11,12 @@ one before sampling. In a band's bucket each document is compared with the first
 document, and documents that this leaves in different groups are compared with their
 neighbours in the order of their other bands. Groups are connected components.
 
-Buckets that still hold several groups, such as texts made from one template, get an
-exact join. Two similar texts must share one of their rarest shingles, in an order that
-is the same for all texts, so only texts of different groups that do are compared. In a family whose texts differ
-from their template in few shingles, these can be most of its pairs.
+Buckets that still hold several groups, such as texts made from one template, are looked
+at by shingle. Two similar texts share one of their rarest shingles, in an order that is
+the same for all texts. Among the texts that share such a shingle, each is compared with
+the one that has the least text of its own, which is closest to a common template, and
+with its neighbours. Two texts that alone share an edit always meet, and the comparisons
+grow with the texts, not with their pairs.
 
 A document without words (NULL or empty text) is a group of its own. Rows that repeat
 an id count as one document.
@@ -201,16 +203,18 @@ def _shingle_counts(rarity):
 def _rarest(rarity, counts, threshold: float):
     """The shingles of each text that can be the rarest one it shares with a similar text.
 
-    What two texts share lies at or after that shingle in the order of rarity. It is at
-    least ``threshold`` of either text, and 2t / (1 + t) of the smaller one: ``small``
-    marks the shingles that leave this much. Sizes are counts or weights of shingles.
+    What two texts share lies at or after that shingle in the order of rarity, and is at
+    least ``threshold`` of either text, by count or by weight. ``own`` is the number of a
+    text's shingles that no other text seems to have.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, shingles, weights, rows in _text_shingles(batch.column(2), rarity.value):
-                order = np.lexsort((shingles, counts.value[(shingles >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64)], rows))
+                often = counts.value[(shingles >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64)]
+                order = np.lexsort((shingles, often, rows))
                 shingles, weights = shingles[order], weights[order]
+                own = np.bincount(rows, often == 1)
                 starts = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
                 lengths = np.diff(np.append(starts, len(rows)))
                 left = np.zeros(len(rows))
@@ -225,7 +229,7 @@ def _rarest(rarity, counts, threshold: float):
                         "doc_id": batch.column(0).take(of),
                         "part": batch.column(1).take(of),
                         "shingle": pa.array(shingles[kept].view(np.int64)),
-                        "small": pa.array(left[kept] >= 2 * threshold / (1 + threshold) - 1e-9),
+                        "own": pa.array(own[rows[kept]].astype(np.int32)),
                     }
                 )
 
@@ -240,15 +244,20 @@ def _rare_pairs(texts: DataFrame, rarity, threshold: float, stored) -> DataFrame
     counts = np.zeros(1 << SHINGLE_BITS, np.int64)
     counts[found["bucket"]] = found["n"]
     rarest = _rarest(rarity, spark.sparkContext.broadcast(counts), threshold)
-    rare = stored(texts.mapInArrow(rarest, f"doc_id {kind}, part {kind}, shingle bigint, small boolean"), "rare-shingles")
-    # Joined by part first, so that texts of one part never meet.
-    mixed = rare.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max("small").alias("any"))
-    rare = rare.join(mixed.where("low <> high and any"), "shingle", "left_semi").select("doc_id", "part", "shingle", "small")
-    rare = stored(rare, "shared-shingles")
-    parts = rare.groupBy("shingle", "part").agg(F.max("small").alias("any")).toDF("shingle", "part_b", "any")
-    ahead = rare.toDF("a", "part_a", "shingle", "small_a").join(parts, "shingle").where("part_a > part_b and (small_a or any)")
-    pairs = ahead.drop("any").join(rare.toDF("b", "part_b", "shingle", "small_b"), ["shingle", "part_b"])
-    return stored(pairs.where("small_a or small_b").select("a", "b").distinct(), "rare-pairs")
+    rare = stored(texts.mapInArrow(rarest, f"doc_id {kind}, part {kind}, shingle bigint, own int"), "rare-shingles")
+    groups = rare.groupBy("shingle").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct("own", "doc_id")).alias("centre")
+    )
+    groups = groups.where("low <> high").select("shingle", F.col("centre.doc_id").alias("centre"))
+    shared = stored(rare.join(groups, "shingle"), "shared-shingles")
+    pairs = shared.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    placed = consecutive_ids(shared.select("shingle", "own", "doc_id"), ["shingle", "own", "doc_id"], "place")
+    following = placed.select("shingle", (F.col("place") - 1).alias("place"), F.col("doc_id").alias("b"))
+    beside = placed.withColumnRenamed("doc_id", "a").join(following, ["shingle", "place"]).select("a", "b")
+    parts = texts.select("doc_id", "part")
+    pairs = pairs.union(beside.distinct()).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = pairs.join(parts.toDF("a", "part_a"), "a").join(parts.toDF("b", "part_b"), "b").where("part_a <> part_b")
+    return stored(pairs.select("a", "b"), "rare-pairs")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8) -> DataFrame:
