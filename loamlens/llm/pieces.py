@@ -6,8 +6,9 @@ the end, that score is the exact remaining cost, so A* yields segmentations in o
 best first.
 
 No piece crosses from a word to the space behind it. The lattice therefore falls into
-independent words, each distinct word is solved once per megabyte of text, and a text's
-n best segmentations differ from the best one in the n-1 words that are cheapest to change.
+independent words, each distinct word is solved once per block of text, and a text's n best
+segmentations differ from the best one in the n-1 words that are cheapest to change. Long
+stretches without spaces also fall apart wherever no piece of the vocabulary matches across.
 
 Texts are handled as bytes. A byte without a piece becomes a byte token, so decoding
 returns every text exactly. NULL and empty texts have no tokens.
@@ -16,6 +17,7 @@ returns every text exactly. NULL and empty texts have no tokens.
 from __future__ import annotations
 
 import heapq
+import itertools
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +31,10 @@ from sentencepiece import SentencePieceProcessor
 from loamlens.llm.kernels import BYTE_VALUES, span_hashes, text_chunks
 
 SPACE = 32
+# Words of more bytes are searched for places where they fall apart.
+LONG = 48
+# Bytes of text that a worker segments at a time.
+BLOCK_BYTES = 1 << 19
 NOTHING = np.float32(-np.inf)
 
 
@@ -90,6 +96,33 @@ def load_vocabulary(model_file: str) -> Vocabulary:
     )
 
 
+def matches(vocabulary: Vocabulary, table: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple]:
+    """All pieces that match inside the words ``data`` consists of: length, places, ids."""
+    stop = np.repeat(starts + sizes, sizes)
+    at, node, size = np.arange(len(data)), np.zeros(len(data), np.int64), 0
+    while len(at):
+        node, size = table[node * 256 + data[at + size]].astype(np.int64), size + 1
+        at, node = at[node > 0], node[node > 0]
+        piece = vocabulary.ends[node]
+        if (piece >= 0).any():
+            yield size, at[piece >= 0], piece[piece >= 0]
+        more = at + size < stop[at]
+        at, node = at[more], node[more]
+
+
+def _seams(vocabulary: Vocabulary, table: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places inside long words that no piece crosses."""
+    long = sizes > LONG
+    starts, sizes = starts[long], sizes[long]
+    where = ragged(starts, sizes)
+    own = data[where]
+    crossing = np.zeros(len(own) + 1, np.int64)
+    for size, at, _ in matches(vocabulary, table, own, np.cumsum(sizes) - sizes, sizes):
+        np.add.at(crossing, at + 1, 1)
+        np.add.at(crossing, at + size, -1)
+    return where[np.cumsum(crossing)[:-1] == 0]
+
+
 class Lattice:
     """All words of one block of text: ``data`` holds their bytes, word i is
     data[starts[i]:starts[i+1]]. Words must be ordered from long to short."""
@@ -128,16 +161,8 @@ class Lattice:
             self.ids[size][at], self.scores[size][at] = ids, vocabulary.scores[ids]
 
         add(1, np.arange(len(data)), vocabulary.byte_ids[data])
-        stop = np.repeat(self.starts + self.sizes, self.sizes)
-        at, node, size = np.arange(len(data)), np.zeros(len(data), np.int64), 0
-        while len(at):
-            node, size = table[node * 256 + data[at + size]].astype(np.int64), size + 1
-            at, node = at[node > 0], node[node > 0]
-            piece = vocabulary.ends[node]
-            if (piece >= 0).any():
-                add(size, at[piece >= 0], piece[piece >= 0])
-            more = at + size < stop[at]
-            at, node = at[more], node[more]
+        for size, at, ids in matches(vocabulary, table, data, self.starts, self.sizes):
+            add(size, at, ids)
 
     def best(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Tokens of all words one after the other, the number per word, the score per
@@ -173,14 +198,20 @@ class Lattice:
                 if score > NOTHING:
                     into[p + length].append((p, score, int(ids[start + p])))
         found: list[tuple[float, tuple[int, ...]]] = []
-        queue = [(-reach[size], size, 0.0, ())]
+        # A path is a chain of (piece, rest). The n best pass each place at most n times.
+        queue, passed, turn = [(-reach[size], 0, size, 0.0, None)], [0] * (size + 1), itertools.count(1)
         while queue and len(found) < n:
-            _, place, score, path = heapq.heappop(queue)
+            _, _, place, score, path = heapq.heappop(queue)
             if place == 0:
-                found.append((score, path))
-                continue
-            for before, own, piece in into[place]:
-                heapq.heappush(queue, (-(reach[before] + score + own), before, score + own, (piece, *path)))
+                pieces = []
+                while path:
+                    pieces.append(path[0])
+                    path = path[1]
+                found.append((score, tuple(pieces)))
+            elif passed[place] < n:
+                passed[place] += 1
+                for before, own, piece in into[place]:
+                    heapq.heappush(queue, (-(reach[before] + score + own), next(turn), before, score + own, (piece, path)))
         return found
 
 
@@ -221,6 +252,8 @@ def _segment(vocabulary: Vocabulary, table: np.ndarray, data: np.ndarray, offset
     opens[1:] &= data[:-1] != SPACE
     opens[begins] = True
     starts = np.flatnonzero(opens)
+    opens[_seams(vocabulary, table, data, starts, np.diff(np.append(starts, len(data))))] = True
+    starts = np.flatnonzero(opens)
     sizes = np.diff(np.append(starts, len(data)))
     # Solve each distinct word once, long words first.
     _, some, word = np.unique(span_hashes(BYTE_VALUES[data], starts, starts + sizes), return_index=True, return_inverse=True)
@@ -248,7 +281,7 @@ def _encode(shared, n: int):
         vocabulary = Vocabulary(*shared.value)
         table = vocabulary.table()
         for batch in batches:
-            for low, high, data, offsets in text_chunks(batch.column(1), 3 << 19):
+            for low, high, data, offsets in text_chunks(batch.column(1), BLOCK_BYTES):
                 tokens, counts, scores, alternatives = _segment(vocabulary, table, data, offsets, n)
                 ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict(
@@ -263,6 +296,12 @@ def _encode(shared, n: int):
     return run
 
 
+ENCODED = (
+    "tokens array<int>, score double, "
+    "alternatives array<struct<loss:double,changes:array<struct<start:int,end:int,tokens:array<int>>>>>"
+)
+
+
 def encode(docs: DataFrame, model_file: str, n_best: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Segment texts into the pieces of a SentencePiece model.
 
@@ -271,21 +310,14 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 4, doc_id: str = "doc
     the runs of tokens to replace.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(vars(load_vocabulary(model_file)).values()))
-    return docs.select(doc_id, text).mapInArrow(
-        _encode(vocabulary, n_best),
-        f"doc_id {docs.schema[doc_id].dataType.simpleString()}, tokens array<int>, score double, "
-        "alternatives array<struct<loss:double,changes:array<struct<start:int,end:int,tokens:array<int>>>>>",
-    )
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return docs.select(doc_id, text).mapInArrow(_encode(vocabulary, n_best), f"doc_id {kind}, {ENCODED}")
 
 
-def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens") -> DataFrame:
-    """Add ``text``, the exact text that the tokens were made from."""
-    pieces = load_vocabulary(model_file).pieces
-    sizes = np.array([len(p) for p in pieces])
-    shared = encoded.sparkSession.sparkContext.broadcast((b"".join(pieces), sizes))
-
+def _decode(vocabulary, tokens: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data, sizes = np.frombuffer(shared.value[0], np.uint8), shared.value[1]
+        pieces = Vocabulary(*vocabulary.value).pieces
+        sizes, data = np.array([len(p) for p in pieces]), np.frombuffer(b"".join(pieces), np.uint8)
         starts = np.cumsum(sizes) - sizes
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(tokens))
@@ -299,8 +331,14 @@ def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens") -> DataF
                 texts += [whole[a + 1 : b].decode() for a, b in zip(ends, ends[1:])]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
+    return run
+
+
+def decode(encoded: DataFrame, model_file: str, tokens: str = "tokens") -> DataFrame:
+    """Add ``text``, the exact text that the tokens were made from."""
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(tuple(vars(load_vocabulary(model_file)).values()))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, text string")
+    return encoded.mapInArrow(_decode(vocabulary, tokens), f"{fields}, text string")
 
 
 def default_model() -> str:
@@ -310,8 +348,12 @@ def default_model() -> str:
 
 def tokenized(docs: DataFrame, model_file: str) -> DataFrame:
     """Tokens and alternatives of each document, with the checksum of the text that the
-    tokens decode to."""
-    return decode(encode(docs, model_file), model_file).select(
+    tokens decode to. One worker does both, so that a core holds one vocabulary."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(tuple(vars(load_vocabulary(model_file)).values()))
+    there, back = _encode(vocabulary, 4), _decode(vocabulary, "tokens")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    both = docs.select("doc_id", "text").mapInArrow(lambda batches: back(there(batches)), f"doc_id {kind}, {ENCODED}, text string")
+    return both.select(
         "doc_id", F.size("tokens").alias("n_tokens"), "score", "tokens", "alternatives", F.crc32("text").alias("text_crc32")
     )
 
