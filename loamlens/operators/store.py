@@ -61,17 +61,6 @@ class TestStore:
         """Rejected tests with the names of their failed rules."""
         return self.stored().where(F.size("failed") > 0).select(*TEST_COLUMNS, "failed")
 
-    def changes(self, batch: DataFrame, farms: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """(before, after): the accepted versions of the tests ``batch`` mentions,
-        as stored now and as they would be stored after applying ``batch``."""
-        low, high = batch.agg(F.min("test_id"), F.max("test_id")).first()
-        ids = batch.select("test_id").distinct()
-        # The bounds reach the Parquet scan and skip files of other tests.
-        old = self.stored().where(F.col("test_id").between(low, high)).join(ids, "test_id", "left_semi")
-        new = failed_rules(latest_versions(batch.select(*TEST_COLUMNS)), farms)
-        after = latest_versions(old.unionByName(new)).where(F.size("failed") == 0).select(*TEST_COLUMNS)
-        return old.where(F.size("failed") == 0).select(*TEST_COLUMNS), after
-
     def apply(self, batch: DataFrame, farms: DataFrame | None, batch_id: str) -> bool:
         """Add raw test rows to the store. Returns False when ``batch_id`` was
         already applied. ``farms`` adds the unknown-farm rule; None checks

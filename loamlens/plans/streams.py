@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamlens.operators import planning as PL
+from loamlens.operators.versions import VersionedTable
 from loamlens.plans._inputs import Inputs
 from loamlens.session import fresh_dir
 from loamlens.streaming import jobs as S
@@ -33,10 +34,14 @@ def stream_latest_tests(spark: SparkSession, location: str, root: str | None = N
 
 
 def stream_recommendations(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
-    """Plans of all requests after the whole request file has streamed in."""
+    """Plans of all requests after the whole request file has streamed in.
+
+    The district and state means are computed and stored once, so no micro-batch reads tests.
+    """
     t = Inputs(spark, location)
     root = root or fresh_dir(spark, "stream-recommendations")
-    names, per_state = PL.regional_means(t.states, t.districts, t.farms, t.valid_tests)
+    means = PL.regional_means(t.states, t.districts, t.farms, t.valid_tests)
+    names, per_state = [VersionedTable(spark, f"{root}/{kind}-means").replace(rows) for kind, rows in zip(("name", "state"), means)]
     requests = S.request_stream(spark, _table_files(location, "plan_requests"))
     S.stream_recommendations(spark, requests, names, per_state, root)
     return spark.read.parquet(f"{root}/plans").select(*[F.col(c) for c in PL.PLAN_COLUMNS])
