@@ -1,6 +1,7 @@
-"""Removal of lines or paragraphs that occurred before, anywhere in the corpus.
+"""Removal of sentences, lines or paragraphs that occurred before, anywhere in the corpus.
 
-Each document is split into units; a unit's digest ignores case and white space.
+Each document is split into units; a unit's digest ignores case and white space. Sentences as
+units also find passages that begin and end inside a line.
 Digests are grouped over all documents, the earliest occurrence stays and the others
 are cut out. Removed parts keep their offsets in the original text.
 
@@ -12,6 +13,7 @@ occurrences, so they keep the same units.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,24 +23,44 @@ from pyspark.sql import functions as F
 from loamlens.session import fresh_dir
 
 
+LINES = "\n"
+PARAGRAPHS = "\n\n"
+# Line ends, and spaces behind the end of a sentence.
+SENTENCES = "\n|(?<=[.!?。！？]) "
+
+
 def _cut(separator: str):
+    parts = re.compile(f"({separator})")
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, spans = [], []
             for text, positions in zip(batch["text"], batch["positions"]):
-                gone = set() if positions is None else set(positions)
-                units = text.split(separator)
-                kept, removed, start = [], [], 0
-                for i, unit in enumerate(units):
-                    if i in gone:
-                        removed.append({"start": start, "end": start + len(unit)})
+                if positions is None:
+                    texts.append(text)
+                    spans.append([])
+                    continue
+                gone = set(positions)
+                kept, removed, start, before = [], [], 0, ""
+                # Units and what separates them take turns; a unit keeps the separator before it.
+                for i, part in enumerate(parts.split(text)):
+                    if i % 2:
+                        before = part
+                    elif i // 2 in gone:
+                        removed.append({"start": start, "end": start + len(part)})
                     else:
-                        kept.append(unit)
-                    start += len(unit) + len(separator)
-                texts.append(separator.join(kept))
+                        kept.append(before + part if kept else part)
+                    start += len(part)
+                texts.append("".join(kept))
                 spans.append(removed)
             yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "text": texts, "n_removed": [len(s) for s in spans], "removed": spans}
+                {
+                    "doc_id": batch["doc_id"],
+                    "text": texts,
+                    "n_removed": [len(s) for s in spans],
+                    "removed_chars": [sum(x["end"] - x["start"] for x in s) for s in spans],
+                    "removed": spans,
+                }
             )
 
     return cut
@@ -49,21 +71,20 @@ def remove_repeated_units(
     doc_id: str = "doc_id",
     text: str = "text",
     rank: str | None = None,
-    separator: str = "\n",
+    separator: str = LINES,
     min_words: int = 1,
 ) -> DataFrame:
     """Cut every unit whose normalised text occurred earlier by (``rank``, position).
 
-    ``rank`` names the column that orders documents (default: the id); a blank line as
-    ``separator`` makes paragraphs the units. Returns per document: doc_id, text (what
-    is left), n_removed, and removed (start and end of each cut unit, in characters of
-    the original text).
+    ``rank`` names the column that orders documents (default: the id). ``separator`` is the
+    pattern between units: LINES, PARAGRAPHS, SENTENCES or another. Returns per document:
+    doc_id, text (what is left), n_removed (units), removed_chars, and removed (start and end
+    of each cut unit, in characters of the original text). An empty table gives no rows.
     """
     spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
-    pattern = "\\Q" + separator + "\\E"
     units = docs.select(
-        F.col(doc_id).alias("doc_id"), F.col(rank or doc_id).alias("rank"), F.posexplode(F.split(body, pattern, -1))
+        F.col(doc_id).alias("doc_id"), F.col(rank or doc_id).alias("rank"), F.posexplode(F.split(body, separator, -1))
     ).withColumn("unit", F.trim(F.regexp_replace(F.lower("col"), r"\s+", " ")))
     long_enough = F.length("unit") - F.length(F.replace("unit", F.lit(" "), F.lit(""))) >= min_words - 1
     folder = fresh_dir(spark, "unit-digests")
@@ -82,11 +103,11 @@ def remove_repeated_units(
         .mapInPandas(
             _cut(separator),
             f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text string, n_removed int, "
-            "removed array<struct<start:int,end:int>>",
+            "removed_chars int, removed array<struct<start:int,end:int>>",
         )
     )
 
 
 def repeated_lines(spark: SparkSession, location: str) -> DataFrame:
-    """All stored documents without the lines that an earlier document or line holds."""
-    return remove_repeated_units(spark.read.parquet(f"{location}/documents.parquet"))
+    """All stored documents without the sentences and lines that occurred before."""
+    return remove_repeated_units(spark.read.parquet(f"{location}/documents.parquet"), separator=SENTENCES)
