@@ -29,7 +29,27 @@ PARAGRAPHS = "\n\n"
 SENTENCES = "\n|(?<=[.!?。！？]) "
 
 
-def _cut(separator: str):
+def _passages(units: list[str], separators: list[str], repeated: list[int], least: int) -> Iterator[int]:
+    """The repeated units to cut: stretches of ``least`` characters or more, and whole lines."""
+    ends = [*separators, "\n"]  # what follows each unit; a space is inside a line
+    low = 0
+    for k in range(1, len(repeated) + 1):
+        if k < len(repeated) and repeated[k] == repeated[k - 1] + 1:
+            continue
+        stretch, low = repeated[low:k], k
+        if sum(len(units[i]) for i in stretch) >= least:
+            yield from stretch
+            continue
+        line: list[int] = []
+        for i in stretch:
+            if line or i == 0 or ends[i - 1] != " ":
+                line.append(i)
+            if ends[i] != " ":
+                yield from line
+                line = []
+
+
+def _cut(separator: str, least: int):
     parts = re.compile(f"({separator})")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -40,10 +60,11 @@ def _cut(separator: str):
                     texts.append(text)
                     spans.append([])
                     continue
-                gone = set(positions)
+                found = parts.split(text)
+                gone = set(_passages(found[::2], found[1::2], sorted(positions), least))
                 kept, removed, start, before = [], [], 0, ""
                 # Units and what separates them take turns; a unit keeps the separator before it.
-                for i, part in enumerate(parts.split(text)):
+                for i, part in enumerate(found):
                     if i % 2:
                         before = part
                     elif i // 2 in gone:
@@ -73,11 +94,15 @@ def remove_repeated_units(
     rank: str | None = None,
     separator: str = LINES,
     min_words: int = 1,
+    least_inside: int = 200,
 ) -> DataFrame:
     """Cut every unit whose normalised text occurred earlier by (``rank``, position).
 
     ``rank`` names the column that orders documents (default: the id). ``separator`` is the
-    pattern between units: LINES, PARAGRAPHS, SENTENCES or another. Returns per document:
+    pattern between units: LINES, PARAGRAPHS, SENTENCES or another. Repeated lines are cut
+    whatever their length. Repeated sentences that leave a part of their line standing are
+    cut in stretches of ``least_inside`` characters or more, as short ones are common by
+    chance and their loss would leave gaps in sound text. Returns per document:
     doc_id, text (what is left), n_removed (units), removed_chars, and removed (start and end
     of each cut unit, in characters of the original text). An empty table gives no rows.
     """
@@ -101,7 +126,7 @@ def remove_repeated_units(
         bodies.join(cuts, "doc_id", "left")
         .select("doc_id", "text", "positions")
         .mapInPandas(
-            _cut(separator),
+            _cut(separator, least_inside),
             f"doc_id {docs.schema[doc_id].dataType.simpleString()}, text string, n_removed int, "
             "removed_chars int, removed array<struct<start:int,end:int>>",
         )

@@ -30,12 +30,23 @@ def test_sentences_inside_lines_equal_a_plain_loop(spark):
     texts = [rng.choice(["", "Own words here. "]) + rng.choice([" ", "\n"]).join(rng.choices(known, k=rng.randint(1, 6))) for _ in range(80)]
     texts += [None, "", "\n\n", "end.\n", "unit. " * 30_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    rows = line_dedup.remove_repeated_units(docs, separator=line_dedup.SENTENCES).orderBy("doc_id").collect()
+    rows = line_dedup.remove_repeated_units(docs, separator=line_dedup.SENTENCES, least_inside=0).orderBy("doc_id").collect()
     for row, text, (kept, cut) in zip(rows, texts, plainly(texts), strict=True):
         assert [tuple(span) for span in row.removed] == cut, text
         assert (row.n_removed, row.removed_chars) == (len(cut), sum(b - a for a, b in cut))
         assert row.text.replace("\n", " ").strip() == kept.replace("\n", " ").strip()
 
 
+def test_short_sentences_go_only_with_their_whole_line(spark):
+    long = "This long sentence about soil is repeated in several documents of the made-up corpus. " * 3
+    first = f"See below.\nThank you. Good bye.\n{long.strip().replace('. ', '! ', 1)}"
+    second = f"See below. New text.\nThank you. Good bye.\nOwn start. {first.splitlines()[2]} Own end."
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_units(docs, separator=line_dedup.SENTENCES).collect()}
+    # The third sentence of the first document repeats its second one, too short a stretch to go.
+    assert got[1].text == first
+    assert got[2].text == "See below. New text.\nOwn start. Own end."
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.remove_repeated_units(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
