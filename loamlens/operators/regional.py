@@ -579,6 +579,35 @@ def survey_rollup(
     )
 
 
+def survey_deviations(surveys: DataFrame, rollup: DataFrame, max_pct: float) -> DataFrame:
+    """Survey figures to look at again, one row per survey and nutrient: the stored status is
+    not the one of the stored mean, or the mean of the tests (``rollup``, the seasonal
+    ``survey_rollup``) differs from it by more than ``max_pct`` percent."""
+    period = ["district_id", "measurement_year", "season"]
+    tested = rollup.select(*period, F.col("samples_analyzed").alias("_tests"), *[F.col(f"{n}_avg").alias(f"_{n}") for n in params.NUTRIENTS])
+    rows = surveys.join(tested, period, "left")
+    figures = [
+        F.struct(
+            F.lit(n).alias("nutrient"),
+            F.when(~F.isnan(f"{n}_avg"), F.col(f"{n}_avg")).alias("survey_mean"),
+            F.col(f"{n}_status").alias("stored_status"),
+            F.col(f"_{n}").alias("test_mean"),
+        )
+        for n in params.NUTRIENTS
+    ]
+    tests = F.coalesce("_tests", F.lit(0)).cast("bigint").alias("tests")
+    rows = rows.select(F.col("id").alias("survey_id"), tests, F.inline(F.array(*figures)))
+    expected = F.coalesce(*[F.when(F.col("nutrient") == n, advisory_status("survey_mean", n)) for n in params.NUTRIENTS])
+    rows = rows.withColumn("expected_status", expected)
+    apart = F.abs(F.col("test_mean") - F.col("survey_mean")) * 100 > F.abs("survey_mean") * max_pct
+    rows = rows.withColumns(
+        {"wrong_status": ~F.col("stored_status").eqNullSafe(F.col("expected_status")), "deviates": F.coalesce(apart, F.lit(False))}
+    )
+    return rows.where("wrong_status or deviates").select(
+        "survey_id", "nutrient", "survey_mean", "stored_status", "expected_status", "wrong_status", "tests", "test_mean", "deviates"
+    )
+
+
 def filter_state(districts: DataFrame, states: DataFrame, state: str | None) -> DataFrame:
     """Districts whose state exists, limited to one exact state name unless
     ``state`` is NULL or empty."""
@@ -588,33 +617,28 @@ def filter_state(districts: DataFrame, states: DataFrame, state: str | None) ->
     return geo.select("district_id", "district_name", "state_name")
 
 
-def district_map_rows(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
-    """Per district whose state exists: the statistics of its name with NULL
-    means taken as 0, and map-scale statuses for N, P, K, organic carbon and pH."""
+def district_map_rows(
+    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, keep_nulls: bool = False
+) -> DataFrame:
+    """Per district whose state exists: the statistics of its name and map-scale statuses
+    for N, P, K, organic carbon and pH. A mean without values counts as 0 or, with
+    ``keep_nulls``, stays NULL with the status Unknown."""
     name_stats = rounded_means(name_rollup(district_rollup(districts, farms, valid)))
     geo = state_geography(states, districts).join(name_stats, "district_name", "left")
-    z = F.lit(0).cast("decimal(12,2)")
-    means = {c: F.coalesce(F.col(c), z) for c in ("avg_n", "avg_p", "avg_k", "avg_oc", "avg_ph")}
+    names = {"nitrogen": "avg_n", "phosphorus": "avg_p", "potassium": "avg_k", "oc": "avg_oc", "ph": "avg_ph"}
+    means = {n: F.col(c) if keep_nulls else F.coalesce(F.col(c), F.lit(0).cast("decimal(12,2)")) for n, c in names.items()}
+    statuses = {n: map_status(means[n], n) for n in params.NUTRIENTS} | {"oc": oc_status(means["oc"]), "ph": ph_status(means["ph"])}
     return geo.select(
         "district_id",
         "district_name",
         "state_id",
         "state_name",
         F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples_analyzed"),
-        means["avg_n"].cast("double").alias("nitrogen_avg"),
-        means["avg_p"].cast("double").alias("phosphorus_avg"),
-        means["avg_k"].cast("double").alias("potassium_avg"),
-        means["avg_oc"].cast("double").alias("oc_avg"),
-        means["avg_ph"].cast("double").alias("ph_avg"),
-        map_status(means["avg_n"], "nitrogen").alias("nitrogen_status"),
-        map_status(means["avg_p"], "phosphorus").alias("phosphorus_status"),
-        map_status(means["avg_k"], "potassium").alias("potassium_status"),
-        oc_status(means["avg_oc"]).alias("oc_status"),
-        ph_status(means["avg_ph"]).alias("ph_status"),
+        *[mean.cast("double").alias(f"{n}_avg") for n, mean in means.items()],
+        *[F.when(means[n].isNull(), "Unknown").otherwise(status).alias(f"{n}_status") for n, status in statuses.items()],
     )
 
 
-
 def district_year_trends(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
     """Per district and year of located valid tests: tests, unrounded mean N, P
     and K, and each mean's change from the district's previous tested year

@@ -17,6 +17,8 @@ from loamlens.session import work_dir
 # a row make a lasting deficit, when nothing else is asked for.
 DEFAULT_FACTOR = 10
 DEFAULT_MIN_TESTS = 3
+# Percent by which a survey's mean may differ from that of the tests.
+DEFAULT_SURVEY_TOLERANCE = 25.0
 
 
 def screen_soil_tests(spark: SparkSession, location: str, factor: int = DEFAULT_FACTOR, target: str | None = None) -> DataFrame:
@@ -78,3 +80,10 @@ def backfill_seasonal_surveys(spark: SparkSession, location: str, target: str |
     rows = rows.join(stored.select(*period), period, "left_anti").checkpoint(eager=True)
     M.consecutive_ids(rows, period, "id", M.max_id(stored, "id")).write.mode("append").parquet(folder)
     return rows
+
+
+def reconcile_surveys(spark: SparkSession, location: str, max_pct: float = DEFAULT_SURVEY_TOLERANCE) -> DataFrame:
+    """Survey figures whose status is wrong or whose mean the soil tests don't confirm."""
+    t = Inputs(spark, location)
+    rollup = R.survey_rollup(t.states, t.districts, t.farms, t.valid_tests, seasonal=True)
+    return R.survey_deviations(t.district_surveys, rollup, max_pct)

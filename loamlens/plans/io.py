@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loamlens.functions import advisory_status
+from loamlens.operators.loading import LOAD_ORDER, load_store
 from loamlens.operators.regional import district_rollup
 from loamlens.operators.store import TestStore
-from loamlens.plans._inputs import Inputs
+from loamlens.plans._inputs import Inputs, output_folder
 from loamlens.session import fresh_dir
 from loamlens.sources import catalog
 from loamlens.sources.records import export_csv, export_json
@@ -113,3 +114,9 @@ def ingest_soil_tests(spark: SparkSession, location: str, target: str | None = N
     store.apply(t.soil_tests, t.farms, batch_id=f"load-{uuid.uuid4().hex}")
     return store.curated()
 
+
+def load_operational_store(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Load the raw extracts into operational tables under ``target`` (a new run folder when not
+    given) and report every row that their constraints refuse."""
+    t = Inputs(spark, location)
+    return load_store({name: getattr(t, name) for name in LOAD_ORDER}, output_folder(spark, target, "operational-store"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loamlens.operators import maintenance as M
 from loamlens.operators import quality as Q
+from loamlens.operators.places import likely_districts
 from loamlens.plans._inputs import Inputs, output_folder, read_if_exists
 from loamlens.session import work_dir
 
@@ -215,3 +216,19 @@ def farmer_activity(spark: SparkSession, location: str) -> DataFrame:
     """Monthly logins, profile changes and password changes per farmer."""
     t = Inputs(spark, location)
     return M.farmer_activity(t.farmers, t.farmer_updates)
+
+
+def assign_signup_districts(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """The district that each sign-up's state and postal code point to.
+
+    The sign-ups with their district are written to ``<target>/assigned``, ready to register, and
+    those without one to ``<target>/unassigned`` (a new run folder when not given).
+    """
+    t = Inputs(spark, location)
+    folder = output_folder(spark, target, "signup-districts")
+    work_dir(spark)
+    found = likely_districts(t.signups, t.farms, t.districts, t.states).checkpoint()
+    counts = ["supporting_farms", "area_farms"]
+    found.where("district_id is not null").drop(*counts).write.parquet(f"{folder}/assigned")
+    found.where("district_id is null").drop("district_id", *counts).write.parquet(f"{folder}/unassigned")
+    return found.select("seq", "district_id", *counts)
