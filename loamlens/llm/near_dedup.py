@@ -18,6 +18,11 @@ the one that has the least text of its own, which is closest to a common templat
 with its neighbours. Two texts that alone share an edit always meet, and the comparisons
 grow with the texts, not with their pairs.
 
+Texts edited in the same places with different words share no rare shingle, but they lack
+the same part of the template. What each text lacks of its centre is therefore sampled in
+bands too. Texts of one template may be barely more alike than the rest of their family,
+while the parts that they lack have either much in common or next to nothing.
+
 A document without words (NULL or empty text) is a group of its own. Rows that repeat
 an id count as one document.
 """
@@ -40,6 +45,7 @@ from loamlens.session import fresh_dir
 WIDTH = 5
 BANDS, ROWS = 14, 4
 WORD_BUCKETS = 1 << 16
+GAP_BANDS, GAP_ROWS = 20, 3
 SHINGLE_BITS = 18
 # How far a word's rarity can move its weight. Text shared by a large group of near
 # copies is common by that fact alone; unbounded weights would let the few edited words
@@ -153,22 +159,24 @@ def _alike(least: float):
     return run
 
 
+def _shingles_of(text: bytes, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of one text, in ascending order, and their weights."""
+    data = np.frombuffer(text, np.uint8)
+    return weighted_shingles(*word_hashes(data, np.array([0, len(data)])), rarity)[:2]
+
+
 def _similar(rarity, threshold: float):
     """Pairs whose texts have at least the given Jaccard similarity, weighted or not:
     rare words in the edited places should not part texts that agree elsewhere."""
 
-    def shingles(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        data = np.frombuffer(text, np.uint8)
-        return weighted_shingles(*word_hashes(data, np.array([0, len(data)])), rarity.value)[:2]
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, known = None, None
         for batch in batches:
             kept = []
             for row in batch.itertuples(index=False):
                 if row.b != last:
-                    last, known = row.b, shingles(row.tb)
-                (ha, wa), (hb, wb) = shingles(row.ta), known
+                    last, known = row.b, _shingles_of(row.tb, rarity.value)
+                (ha, wa), (hb, wb) = _shingles_of(row.ta, rarity.value), known
                 _, ia, ib = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
                 common = np.minimum(wa[ia], wb[ib]).sum()
                 weighted = common / (wa.sum() + wb.sum() - common)
@@ -236,6 +244,48 @@ def _rarest(rarity, counts, threshold: float):
     return run
 
 
+def _gap_bands(rarity):
+    """Bands of samples from the shingles that a text lacks of its centre (b)."""
+    factors = mix(np.arange(1, GAP_BANDS * GAP_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, known = None, None
+        for batch in batches:
+            ids, found = [], []
+            for row in batch.itertuples(index=False):
+                if row.b != last:
+                    last, known = row.b, _shingles_of(row.tb, rarity.value)[0]
+                gap = np.setdiff1d(known, _shingles_of(row.ta, rarity.value)[0], assume_unique=True)
+                if len(gap):
+                    least = np.array([mix(gap * factor).min() for factor in factors]).reshape(GAP_BANDS, GAP_ROWS)
+                    keys = np.arange(GAP_BANDS, dtype=np.uint64)
+                    for i in range(GAP_ROWS):
+                        keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[:, i])
+                    ids.append(row.a)
+                    found.append(keys.view(np.int64))
+            yield pd.DataFrame({"a": ids, "bands": found})
+
+    return run
+
+
+def _gap_pairs(texts: DataFrame, centres: DataFrame, rarity, stored) -> DataFrame:
+    """Pairs of texts that lack similar parts of one centre (centres: a, b)."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    bodies = texts.select("doc_id", "text")
+    both = centres.join(bodies.toDF("a", "ta").hint("merge"), "a").join(bodies.toDF("b", "tb").hint("merge"), "b")
+    gaps = stored(both.select("a", "b", "ta", "tb").mapInPandas(_gap_bands(rarity), f"a {kind}, bands array<bigint>"), "gaps")
+    around = F.transform(
+        F.sequence(F.lit(0), F.lit(GAP_BANDS - 1)),
+        lambda i: F.struct(F.get("bands", i).alias("band"), F.get("bands", (i + 1) % GAP_BANDS).alias("next")),
+    )
+    buckets = gaps.select("a", F.inline(around))
+    shared = buckets.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = consecutive_ids(buckets.join(shared, "band"), ["band", "next", "a"], "place")
+    following = members.select("band", (F.col("place") - 1).alias("place"), F.col("a").alias("b"))
+    beside = members.select("band", "place", "a").join(following, ["band", "place"])
+    return members.select("a", "b").union(beside.select("a", "b")).where("a <> b")
+
+
 def _rare_pairs(texts: DataFrame, rarity, threshold: float, stored) -> DataFrame:
     """Pairs of texts (doc_id, part, text) from different parts that can be similar."""
     spark, kind = texts.sparkSession, texts.schema["doc_id"].dataType.simpleString()
@@ -248,14 +298,15 @@ def _rare_pairs(texts: DataFrame, rarity, threshold: float, stored) -> DataFrame
     groups = rare.groupBy("shingle").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.min(F.struct("own", "doc_id")).alias("centre")
     )
-    groups = groups.where("low <> high").select("shingle", F.col("centre.doc_id").alias("centre"))
+    groups = groups.where("low <> high").select("shingle", "centre")
     shared = stored(rare.join(groups, "shingle"), "shared-shingles")
-    pairs = shared.select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct()
+    pairs = shared.select(F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b")).distinct()
+    centres = shared.groupBy(F.col("doc_id").alias("a")).agg(F.min("centre").alias("centre")).select("a", "centre.doc_id")
     placed = consecutive_ids(shared.select("shingle", "own", "doc_id"), ["shingle", "own", "doc_id"], "place")
     following = placed.select("shingle", (F.col("place") - 1).alias("place"), F.col("doc_id").alias("b"))
     beside = placed.withColumnRenamed("doc_id", "a").join(following, ["shingle", "place"]).select("a", "b")
     parts = texts.select("doc_id", "part")
-    pairs = pairs.union(beside.distinct()).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = pairs.union(beside.distinct()).union(_gap_pairs(texts, centres.toDF("a", "b"), rarity, stored)).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     pairs = pairs.join(parts.toDF("a", "part_a"), "a").join(parts.toDF("b", "part_b"), "b").where("part_a <> part_b")
     return stored(pairs.select("a", "b"), "rare-pairs")
 
