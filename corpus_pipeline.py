@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, location) and returns a DataFrame. ``docs`` is what the
 stage before kept; ``location`` holds the tables that go with it, such as labels and the
 benchmark. All stages but the last return the columns of the documents table.
+
+Stages decide about rows, not ids: documents without an id, or several texts under one
+id, are judged one by one. An empty table passes through as an empty table.
 """
 
 from __future__ import annotations
@@ -20,9 +23,22 @@ from loamlens.llm.toxicity import held_out, learn_lexicon, toxicity
 from loamlens.session import fresh_dir
 
 
+ROW = "_corpus_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``ROW``, a value that no two rows share: the doc_id, or the number of the row in
+    a stored copy where some doc_id is NULL or repeated."""
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id"))
+    path = fresh_dir(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """The numbered documents whose row is not among the doc_id values of ``dropped``."""
+    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col(ROW) == F.col("_dropped"), "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -33,18 +49,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each text."""
-    found = deduplicate(docs, DigestIndex(spark, fresh_dir(spark, "digest-index")))
+    docs = numbered(spark, docs)
+    found = deduplicate(docs, DigestIndex(spark, fresh_dir(spark, "digest-index")), ROW)
     return without(docs, found.where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("group_id <> doc_id"))
+    docs = numbered(spark, docs)
+    return without(docs, near_duplicates(docs, ROW).where("group_id <> doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep documents that hold no passage of the benchmark."""
-    return without(docs, contaminated(docs, spark.read.parquet(f"{location}/benchmark.parquet")))
+    docs = numbered(spark, docs)
+    return without(docs, contaminated(docs, spark.read.parquet(f"{location}/benchmark.parquet"), ROW))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
