@@ -154,11 +154,22 @@ def districts_with_name_stats(states: DataFrame, districts: DataFrame, name_stat
     return state_geography(states, districts).join(name_stats, "district_name", "left")
 
 
+def _mean_or_zero(mean: Column, keep_nulls: bool) -> Column:
+    """A mean without values: 0, or NULL with ``keep_nulls``."""
+    return mean if keep_nulls else F.coalesce(mean, F.lit(0.0))
+
+
 def publish_state_stats(
-    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, state: str | None = None
+    states: DataFrame,
+    districts: DataFrame,
+    farms: DataFrame,
+    valid: DataFrame,
+    state: str | None = None,
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """Per state with districts: district count, sample total, plain means of the
-    districts' rounded name means (0 when none) and nitrogen band counts.
+    districts' rounded name means (0 when none, NULL with ``keep_nulls``) and
+    nitrogen band counts.
 
     With ``state`` the output is that state only; a name with no districts gives
     one row of zeros.
@@ -170,7 +181,7 @@ def publish_state_stats(
         geo = geo.where(F.col("state_name") == F.lit(state))
 
     def plain_mean(c: str) -> Column:
-        return F.coalesce(exact_avg(c), F.lit(0.0)).alias(c)
+        return _mean_or_zero(exact_avg(c), keep_nulls).alias(c)
 
     per_state = geo.groupBy("state_name").agg(
         F.count("district_id").alias("total_districts"),
@@ -187,7 +198,8 @@ def publish_state_stats(
     if state is not None and state != "":
         spark = states.sparkSession
         asked = spark.createDataFrame([(state,)], "state_name string")
-        per_state = asked.join(per_state, "state_name", "left").fillna(0)
+        counts = [c for c in per_state.columns if not (keep_nulls and c.startswith("avg_"))]
+        per_state = asked.join(per_state, "state_name", "left").fillna(0, counts)
     return per_state.select(
         "state_name",
         F.col("total_districts").cast("bigint"),
@@ -246,13 +258,16 @@ def _positions(df: DataFrame, *order: Column) -> DataFrame:
     return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def state_distribution(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
+def state_distribution(
+    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, keep_nulls: bool = False
+) -> DataFrame:
     """Per state with districts: district count, samples and the pooled unrounded
-    mean nitrogen of its tests (0 without tests), positioned by samples."""
-    return state_distribution_from(states, district_rollup(districts, farms, valid))
+    mean nitrogen of its tests (without tests 0, or NULL with ``keep_nulls``),
+    positioned by samples."""
+    return state_distribution_from(states, district_rollup(districts, farms, valid), keep_nulls)
 
 
-def state_distribution_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
+def state_distribution_from(states: DataFrame, rollup: DataFrame, keep_nulls: bool = False) -> DataFrame:
     """``state_distribution`` from a district roll-up."""
     rollup = rollup.drop("district_name")
     per_state = (
@@ -269,7 +284,7 @@ def state_distribution_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
         "state_name",
         "district_count",
         F.col("samples").cast("bigint"),
-        F.coalesce(mean_double("n_sum", "test_count"), F.lit(0.0)).alias("avg_nitrogen"),
+        _mean_or_zero(mean_double("n_sum", "test_count"), keep_nulls).alias("avg_nitrogen"),
     )
     out = _positions(per_state, F.col("samples").desc(), F.col("state_name").asc())
     return out.select("position", "state_name", "district_count", "samples", "avg_nitrogen")
@@ -281,39 +296,43 @@ def district_summary_rows(states: DataFrame, districts: DataFrame, farms: DataFr
     return district_summary_rows_from(states, district_rollup(districts, farms, valid))
 
 
-def district_summary_rows_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
-    """``district_summary_rows`` from a district roll-up."""
+def district_summary_rows_from(states: DataFrame, rollup: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """``district_summary_rows`` from a district roll-up. With ``keep_nulls`` a mean
+    without values stays NULL and its status is Unknown."""
     geo = rollup.join(states.select("state_id", F.col("name").alias("state_name")), "state_id")
-    zero = F.lit(0.0)
     out = geo.select(
         "district_id",
         "district_name",
         "state_name",
         F.col("samples").cast("bigint").alias("samples"),
-        F.coalesce(mean_double("n_sum", "test_count"), zero).alias("avg_n"),
-        F.coalesce(mean_double("p_sum", "test_count"), zero).alias("avg_p"),
-        F.coalesce(mean_double("k_sum", "test_count"), zero).alias("avg_k"),
-        F.coalesce(mean_double("ph_sum", "test_count"), zero).alias("avg_ph"),
-        F.coalesce(mean_double("oc_sum", "oc_count"), zero).alias("avg_oc"),
-    )
+        _mean_or_zero(mean_double("n_sum", "test_count"), keep_nulls).alias("avg_n"),
+        _mean_or_zero(mean_double("p_sum", "test_count"), keep_nulls).alias("avg_p"),
+        _mean_or_zero(mean_double("k_sum", "test_count"), keep_nulls).alias("avg_k"),
+        _mean_or_zero(mean_double("ph_sum", "test_count"), keep_nulls).alias("avg_ph"),
+        _mean_or_zero(mean_double("oc_sum", "oc_count"), keep_nulls).alias("avg_oc"),
+    )
+    statuses = {
+        "n": summary_nitrogen_status("avg_n"),
+        "p": advisory_status("avg_p", "phosphorus"),
+        "k": advisory_status("avg_k", "potassium"),
+    }
     out = out.withColumns(
-        {
-            "n_status": summary_nitrogen_status("avg_n"),
-            "p_status": advisory_status("avg_p", "phosphorus"),
-            "k_status": advisory_status("avg_k", "potassium"),
-        }
+        {f"{n}_status": F.when(F.col(f"avg_{n}").isNull(), "Unknown").otherwise(s) for n, s in statuses.items()}
     )
     return _positions(out, F.col("samples").desc(), F.col("district_name").asc(), F.col("state_name").asc())
 
 
-def district_summary(states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame) -> DataFrame:
-    """The dashboard's district table."""
-    return district_summary_from(states, district_rollup(districts, farms, valid))
+def district_summary(
+    states: DataFrame, districts: DataFrame, farms: DataFrame, valid: DataFrame, keep_nulls: bool = False
+) -> DataFrame:
+    """The dashboard's district table. An untested district shows means of 0 or, with
+    ``keep_nulls``, no means and the status Unknown."""
+    return district_summary_from(states, district_rollup(districts, farms, valid), keep_nulls)
 
 
-def district_summary_from(states: DataFrame, rollup: DataFrame) -> DataFrame:
+def district_summary_from(states: DataFrame, rollup: DataFrame, keep_nulls: bool = False) -> DataFrame:
     """``district_summary`` from a district roll-up."""
-    return district_summary_rows_from(states, rollup).select(
+    return district_summary_rows_from(states, rollup, keep_nulls).select(
         "position",
         "district_id",
         "district_name",

@@ -22,9 +22,11 @@ def dashboard_report(
     valid: DataFrame,
     year: int,
     state: str | None = None,
+    keep_nulls: bool = False,
 ) -> DataFrame:
     """One row: key_metrics (struct), states and districts (arrays ordered by
     position) and trends (twelve months), for ``year`` and optionally one state.
+    ``keep_nulls`` shows states and districts without tests as unknown instead of 0.
 
     The state and district tables each hold at most one entry per state or
     district, so gathering them into one row is bounded by the geography.
@@ -33,8 +35,8 @@ def dashboard_report(
     work_dir(states.sparkSession)
     rollup = R.district_rollup(districts, farms, valid).checkpoint()
     metrics = R.key_metrics_from(rollup).select(F.struct("*").alias("key_metrics"))
-    per_state = R.state_distribution_from(states, rollup)
-    per_district = R.district_summary_from(states, rollup)
+    per_state = R.state_distribution_from(states, rollup, keep_nulls)
+    per_district = R.district_summary_from(states, rollup, keep_nulls)
     if state is not None and state != "":
         per_district = per_district.where(F.col("state_name") == F.lit(state))
     trends = R.monthly_npk_trends(states, districts, farms, valid, year, state)
@@ -56,8 +58,14 @@ def dashboard_report(
 
 
 def build_dashboard_report(
-    spark: SparkSession, location: str, year: int | None = None, state: str | None = None, as_of: _dt.date = DEFAULT_AS_OF
+    spark: SparkSession,
+    location: str,
+    year: int | None = None,
+    state: str | None = None,
+    as_of: _dt.date = DEFAULT_AS_OF,
+    keep_nulls: bool = False,
+    curated: DataFrame | None = None,
 ) -> DataFrame:
     """The dashboard report; with no year, the year of ``as_of``."""
-    t = Inputs(spark, location)
-    return dashboard_report(t.states, t.districts, t.farms, t.valid_tests, year or as_of.year, state)
+    t = Inputs(spark, location, curated)
+    return dashboard_report(t.states, t.districts, t.farms, t.valid_tests, year or as_of.year, state, keep_nulls)
