@@ -263,7 +263,8 @@ def _gap_bands(rarity):
                         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + least[:, i])
                     ids.append(row.a)
                     found.append(keys.view(np.int64))
-            yield pd.DataFrame({"a": ids, "bands": found})
+            if ids:  # an empty column of lists has no type that Arrow could read
+                yield pd.DataFrame({"a": ids, "bands": found})
 
     return run
 

@@ -42,3 +42,19 @@ def test_texts_edited_in_the_same_places_are_found(spark):
     alike = [(a, b) for b in range(300) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
     assert len(alike) > 100
     assert sum(got[a] == got[b] for a, b in alike) >= 0.9 * len(alike)
+
+
+def test_a_text_that_lacks_nothing_can_fill_a_batch(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    template, texts = " ".join(f"w{i}" for i in range(170)), []
+    for author in range(6):
+        own = " ".join(f"x{author}y{i}" for i in range(30))
+        texts += [f"{template} {own}", f"{template} {own} end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        got = {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()}
+    finally:
+        spark.conf.set(name, usual)
+    assert got == {i: i - i % 2 for i in range(12)}
