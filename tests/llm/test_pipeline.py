@@ -45,5 +45,21 @@ def test_rows_are_dropped_one_by_one(spark, folder):
     assert len(left) == 4 and clean in left and not any(ITEM in t for t in left if t)
 
 
+def test_near_copies_are_dropped_where_single_rows_fill_a_batch(spark, folder):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    template, texts = passage(170), []
+    for _ in range(6):
+        own = passage(30)
+        texts += [f"{template} {own}", f"{template} {own} end"]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], COLUMNS)
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    try:
+        left = sorted(r.doc_id for r in P.drop_near_copies(spark, docs, folder).collect())
+    finally:
+        spark.conf.set(name, usual)
+    assert left == [0, 2, 4, 6, 8, 10]
+
+
 def test_no_documents_give_no_tokens(spark, folder):
     assert P.run(spark, folder).count() == 0
